@@ -10,3 +10,4 @@ Every operator is a DataFrame-to-DataFrame function; whole jobs live in
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+

@@ -11,9 +11,12 @@ from __future__ import annotations
 from urllib.parse import urljoin
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+from presswork.session import ensure_python_path
 
 # A leading scheme: letters, digits, '+', '-' or '.', then ':'.
 SCHEME_RE = r"^[A-Za-z0-9+.\-]+:"
@@ -46,7 +49,7 @@ def has_scheme(link: Column) -> Column:
     return link.rlike(SCHEME_RE)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _urljoin(base: pd.Series, ref: pd.Series) -> pd.Series:
     out = []
     for b, r in zip(base, ref):
@@ -64,6 +67,7 @@ def resolve(base: Column, href: Column) -> Column:
     scheme is kept as it is; null or empty gives null. A link merely
     containing ``http`` elsewhere (``/img/http0.png``) is relative.
     """
+    ensure_python_path(SparkSession.getActiveSession())
     link = strip_unicode(href)
     return (
         F.when(link.isNull() | (link == ""), F.lit(None).cast("string"))

@@ -8,6 +8,7 @@ falling back to Spark's own warehouse folder.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +71,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_python_path(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is run from a source checkout.
+
+    Installed packages (or ``--py-files``) need nothing; otherwise the folder
+    holding the package is added to the workers' ``PYTHONPATH``.
+    """
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in [root, current] if p)
