@@ -43,7 +43,7 @@ LISTING_OUT = T.StructType(
 )
 
 
-def _parse_listings(rule: SiteRule):
+def _parse_listings(rule: SiteRule, carry: tuple[str, ...] = ()):
     def run(batches):
         import pyarrow as pa
 
@@ -89,9 +89,15 @@ def _parse_listings(rule: SiteRule):
                 found = matches(root, html, next_f) if next_f is not None else []
                 pick = next_f.pick if next_f is not None and next_f.pick is not None else 0
                 out_next.append(found[pick] if 0 <= pick < len(found) else None)
-            yield pa.RecordBatch.from_pydict(
+            out = pa.RecordBatch.from_pydict(
                 {"page_id": ids, "url": urls, "entries": out_entries, "next_raw": out_next}, schema=schema
             )
+            if carry:
+                out = pa.RecordBatch.from_arrays(
+                    out.columns + [batch.column(c) for c in carry],
+                    names=out.schema.names + list(carry),
+                )
+            yield out
 
     return run
 
@@ -102,17 +108,20 @@ def listing_pages(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
     return snapshots.where(authority(F.col("url")).isin(hosts))
 
 
-def listing_pass(pages: DataFrame, rules: RuleBook) -> DataFrame:
-    """Parse listing pages once: ``(page_id, url, entries, next_raw)``.
+def listing_pass(pages: DataFrame, rules: RuleBook, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse listing pages once: ``(page_id, url, entries, next_raw)`` plus the ``carry`` columns.
 
     ``entries`` holds ``(pos, href, title, date_text)`` per list item in
     document order; ``next_raw`` is the first match of the next path.
+    Carried columns pass through unchanged, which lets a stream keep a
+    page's fetch time without joining the stream to itself.
     """
     rule = rules.listing
     if rule is None:
         raise ValueError("site_rules has no listing rule")
     ensure_python_path(pages.sparkSession)
-    return pages.select("page_id", "url", "html").mapInArrow(_parse_listings(rule), LISTING_OUT)
+    out = T.StructType(LISTING_OUT.fields + [pages.schema[c] for c in carry])
+    return pages.select("page_id", "url", "html", *carry).mapInArrow(_parse_listings(rule, tuple(carry)), out)
 
 
 def entries(parsed: DataFrame) -> DataFrame:

@@ -20,21 +20,10 @@ from presswork.operators import pages as pg
 from presswork.functions.rules import RuleBook
 from presswork.functions.urls import authority
 from presswork.session import cut_lineage, run_folder
+from presswork.sources.sinks import write_rejects
 from presswork.sources.tables import Tables
 
 
-def write_rejects(spark: SparkSession, rows: DataFrame, stage: str, name: str = "rejects") -> str:
-    """Append ``(url, stage, reason, ref)`` rows to a fresh rejects folder; returns its path."""
-    folder = run_folder(spark, name)
-    rows.select(
-        F.col("url").cast("string"),
-        F.lit(stage).alias("stage"),
-        F.col("reason").cast("string"),
-        F.col("ref").cast("string"),
-    ).write.parquet(folder)
-    return folder
-
-
 class Crawl:
     """The shared, lazily built steps of a crawl over one data folder."""
 
@@ -47,13 +36,18 @@ class Crawl:
     def rules(self) -> RuleBook:
         return RuleBook.load(self.t.site_rules)
 
+    @property
+    def pages(self) -> DataFrame:
+        """The fetched pages of the crawl."""
+        return self.t.crawl_pages
+
     @cached_property
     def snapshot_ids(self) -> DataFrame:
-        return pg.snapshot_ids(self.t.crawl_pages)
+        return pg.snapshot_ids(self.pages)
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return pg.snapshots(self.t.crawl_pages)
+        return pg.snapshots(self.pages)
 
     @cached_property
     def listings(self) -> DataFrame:

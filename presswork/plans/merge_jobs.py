@@ -100,22 +100,19 @@ def hot_feed_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return fd.hot_feed_keys(t.feed_records, k)
 
 
-def merge_batch(
+def merge_deltas(
     store: CmsStore,
-    batch_id: int,
     feed: DataFrame,
     channels: DataFrame,
     run_time: int,
     backfill: bool = False,
-) -> bool:
-    """Merge one batch of feed records into ``store`` and commit every table together.
+) -> dict[str, DataFrame]:
+    """What one batch of feed records adds to ``store``: a delta per table, not yet committed.
 
-    The stored state (archives, bodies, postings, tags, seen) is read afresh
-    from the store, so each batch sees the result of the ones before it.
-    Returns False when the batch was already committed.
+    The stored state (archives, bodies, postings, tags) is read afresh from
+    the store, so each batch sees the result of the ones before it. Extra
+    columns of ``feed`` are ignored.
     """
-    if batch_id in store.committed():
-        return False
     archives = store.read("archives")
     bodies = store.read("bodies")
     postings = store.read("tag_postings")
@@ -133,7 +130,7 @@ def merge_batch(
         .where(F.col("_old").isNull() | (F.col("_old") != F.col("power")))
         .drop("_old", "is_new")
     )
-    deltas = {
+    return {
         "archives": archive_delta,
         "bodies": mg.bodies_to_store(fresh),
         "tag_postings": new_posts,
@@ -145,7 +142,26 @@ def merge_batch(
             "reason",
             F.col("seq").cast("string").alias("ref"),
         ),
+        "_new_bodies": fresh,
     }
+
+
+def merge_batch(
+    store: CmsStore,
+    batch_id: int,
+    feed: DataFrame,
+    channels: DataFrame,
+    run_time: int,
+    backfill: bool = False,
+) -> bool:
+    """Merge one batch of feed records into ``store`` and commit every table together.
+
+    Returns False when the batch was already committed.
+    """
+    if batch_id in store.committed():
+        return False
+    deltas = merge_deltas(store, feed, channels, run_time, backfill)
+    deltas.pop("_new_bodies")
     return store.commit(batch_id, deltas)
 
 
@@ -198,3 +214,34 @@ def backfill_feed_records(spark: SparkSession, data_dir: str, run_time: int | No
     store = CmsStore(spark, run_folder(spark, "cms_backfill"), {})
     merge_batch(store, 0, t.feed_records, t.channels, run_time, backfill=True)
     return store_result(store)
+
+
+def default_hooks() -> dict:
+    """Example field hooks: strip Unicode white space from the author, cut titles to the stored length."""
+    return {
+        "author": lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", ""),
+        "title": lambda c: F.substring(c, 1, fd.TITLE_LIMIT),
+    }
+
+
+def apply_field_hooks(spark: SparkSession, data_dir: str, hooks: dict | None = None) -> DataFrame:
+    """Feed records shaped as CMS records, then passed through user hooks column by column.
+
+    With no ``hooks`` the example hooks of ``default_hooks`` run; hooks for
+    columns a record lacks are ignored.
+    """
+    from presswork.operators.articles import apply_field_hooks as run_hooks
+
+    t = Tables(spark, data_dir)
+    records = fd.distinct_feed(t.feed_records).select(
+        "seq",
+        "source",
+        "article_url",
+        "title",
+        "tags",
+        "createtime",
+        F.coalesce(F.col("power"), F.lit("all")).alias("power"),
+        F.coalesce(F.col("author"), F.lit("")).alias("author"),
+        "content",
+    )
+    return run_hooks(records, default_hooks() if hooks is None else hooks)

@@ -7,7 +7,8 @@ batch that dies half-way is invisible, and re-running it overwrites its own
 folders. A batch id that already has a marker is skipped, which makes a
 replayed micro-batch a no-op.
 
-``bodies``, ``tag_postings``, ``tags``, ``seen`` and ``rejects`` only grow
+``bodies``, ``tag_postings``, ``tags``, ``seen``, ``rejects`` and the
+mirrored image ``assets`` only grow
 and are read as base plus deltas. ``archives`` rows can change (a widened
 access level), so a delta row replaces the row of the same id from an
 earlier batch when read.
@@ -30,6 +31,14 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+ASSET_SCHEMA = T.StructType(
+    [
+        T.StructField("object_key", T.StringType()),
+        T.StructField("image_url", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "archives": SCHEMAS["cms_archives"],
     "bodies": SCHEMAS["cms_bodies"],
@@ -37,6 +46,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "tags": SCHEMAS["cms_tags"],
     "seen": SCHEMAS["seen_urls"],
     "rejects": REJECT_SCHEMA,
+    "assets": ASSET_SCHEMA,
 }
 
 
@@ -55,7 +65,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class CmsStore:
-    """Archives, bodies, tag postings, tag names, seen URLs and rejects at ``root``.
+    """Archives, bodies, tag postings, tag names, seen URLs, rejects and image assets at ``root``.
 
     ``base`` maps table names to the state before the first batch (for
     example the tables of an existing CMS); missing tables start empty.
