@@ -39,7 +39,7 @@ def _norm(value):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_pydatetime()
     if isinstance(value, dt.date):
-        return value
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, (np.floating, decimal.Decimal)):
