@@ -57,8 +57,8 @@ def validate_crawl_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_refetch_history(pages: DataFrame) -> DataFrame:
     """How often each URL was fetched, how many fetches failed and how many versions it had.
 
-    Versions are counted by a 64-bit hash pair of the HTML, so the page text
-    itself never crosses the shuffle.
+    Versions are compared by an xxhash64 and an MD5 digest of the HTML (192
+    bits together), so the page text itself never crosses the shuffle.
     """
     ok = usable()
     version = F.when(ok, F.concat_ws(":", F.xxhash64("html").cast("string"), F.md5("html")))

@@ -2,7 +2,9 @@
 
 * ``start_new_links`` keeps, per ``(source, link)``, the earliest fetch that
   showed an unseen link. It is a streaming aggregation whose state survives
-  a restart; each micro-batch's updated rows are written under their batch
+  a restart. A link is emitted in the micro-batch that first showed it, and
+  again only if a late fetch shows it earlier than before; re-polls of a
+  start page emit nothing. Each batch's rows are written under its batch
   id, so a replayed batch overwrites itself instead of adding rows.
 * ``start_feed_merge`` merges each micro-batch of feed records into a
   ``CmsStore`` with ``foreachBatch``; the store's batch markers make the
@@ -59,10 +61,29 @@ def listing_links(pages: DataFrame, sections: DataFrame, rules: RuleBook) -> Dat
 
 
 def new_links(pages: DataFrame, sections: DataFrame, rules: RuleBook, seen: DataFrame) -> DataFrame:
-    """Earliest fetch showing each unseen ``(source, link)``: a streaming-ready aggregate."""
+    """Earliest fetch showing each unseen ``(source, link)``: a streaming-ready aggregate.
+
+    Besides ``first_seen`` it keeps when that earliest sighting arrived
+    (``_set_at``) and when the key last arrived (``_touched_at``), both as
+    the micro-batch timestamp, which a replayed batch reuses. A key whose
+    ``_set_at`` equals its ``_touched_at`` changed in the current batch.
+    """
     known = seen.where(F.col("kind") == "article").select("source", F.col("url").alias("link")).distinct()
-    links = listing_links(pages, sections, rules).join(known, ["source", "link"], "left_anti")
-    return links.groupBy("source", "link").agg(F.min("fetched_at").alias("first_seen"))
+    links = (
+        listing_links(pages, sections, rules)
+        .join(known, ["source", "link"], "left_anti")
+        .withColumn("_arrived", F.current_timestamp())
+    )
+    return links.groupBy("source", "link").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.min_by("_arrived", F.struct("fetched_at", "_arrived")).alias("_set_at"),
+        F.max("_arrived").alias("_touched_at"),
+    )
+
+
+def changed_in_batch(updates: DataFrame) -> DataFrame:
+    """Rows of an update-mode batch of ``new_links`` whose earliest sighting changed in that batch."""
+    return updates.where(F.col("_set_at") == F.col("_touched_at")).select("source", "link", "first_seen")
 
 
 def read_new_links(spark: SparkSession, sink: str) -> DataFrame:
@@ -85,7 +106,7 @@ def start_new_links(
     """Start the new-link stream; rows land under ``sink/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("source", "link", "first_seen").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        changed_in_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = (
         new_links(page_stream, sections, rules, seen)
@@ -167,6 +188,7 @@ def start_page_ingest(
 
 
 __all__ = [
+    "changed_in_batch",
     "listing_links",
     "new_links",
     "read_new_links",

@@ -108,6 +108,8 @@ def write_tables(folder: str, real_dir: str) -> str:
     rows.append((page_id, A1, A1, t0 - dt.timedelta(days=1), 200, listing_html([("/old.htm", "Old", "2024-01-01")], None)))
     rows.append((page_id + 1, C1, C1, t0, 404, "<html>not found</html>"))
     rows.append((page_id + 2, C1, C1, t0, 503, None))
+    # A later re-poll of B1 showing the same entries.
+    rows.append((page_id + 3, B1, B1, t0 + dt.timedelta(days=1), 200, PAGES[B1]))
     pages = pa.table(
         {
             "page_id": pa.array([r[0] for r in rows], pa.int64()),

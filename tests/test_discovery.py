@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from presswork.plans import discovery_jobs as dj
 from presswork.plans import image_jobs as ij
@@ -162,3 +163,38 @@ def test_prepare_cms_records_defaults(spark, crawl_dir):
 def test_image_manifest_resolves_filters_hosts_and_seen(spark, crawl_dir):
     got = rows(ij.image_manifest(spark, crawl_dir), "article_url", "image_url")
     assert got == [(f"{B}/info/1.htm", f"{B}/info/pic/b.png")]
+
+
+def test_new_link_stream_emits_each_link_once_across_a_restart(spark, crawl_dir, tmp_path):
+    from presswork.functions.rules import RuleBook
+    from presswork.sources.tables import SCHEMAS, Tables
+    from presswork.streaming import jobs as sj
+
+    t = Tables(spark, crawl_dir)
+    landing = tmp_path / "landing"
+    t0 = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+    early = t.crawl_pages.where(F.col("fetched_at") < F.lit(t0 + dt.timedelta(hours=1)))
+    late = t.crawl_pages.where(F.col("fetched_at") >= F.lit(t0 + dt.timedelta(hours=1)))
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+
+    def run_once():
+        stream = spark.readStream.schema(SCHEMAS["crawl_pages"]).parquet(str(landing))
+        q = sj.start_new_links(stream, t.crawl_sections, RuleBook.load(t.site_rules), t.seen_urls, sink, checkpoint, True)
+        q.awaitTermination()
+
+    early.coalesce(1).write.mode("append").parquet(str(landing))
+    run_once()
+    late.coalesce(1).write.mode("append").parquet(str(landing))
+    run_once()
+
+    emitted = [tuple(r) for r in spark.read.parquet(sink).select("source", "link").collect()]
+    assert len(emitted) == len(set(emitted))
+    got = {r["link"]: r["first_seen"] for r in sj.read_new_links(spark, sink).collect()}
+    assert set(got) == {
+        f"{B}/old.htm",
+        f"{B}/info/1.htm",
+        f"{B}/a/info/2.htm#top",
+        "http://www.rumor-check.test/x/3.htm",
+        f"{B}/b/info/5.htm",
+    }
+    assert got[f"{B}/old.htm"] < got[f"{B}/info/1.htm"]
