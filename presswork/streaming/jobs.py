@@ -168,10 +168,13 @@ def start_page_ingest(
     """Start ingesting fetched pages into ``store`` as they land.
 
     ``data_dir`` supplies the configuration and other inputs (sections,
-    rules, channels, image bytes); the pages come from the stream.
+    rules, channels, image bytes); the pages come from the stream. ``store``
+    belongs to this stream: its batch ids are the stream's.
     """
     spark = page_stream.sparkSession
-    start_seen = store.read("seen")
+    # The seen set before the stream's first batch, also after a restart: the
+    # store's batches are this stream's batch ids, so that is its base state.
+    start_seen = store.read("seen", upto=-1)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if int(batch_id) in store.committed():
