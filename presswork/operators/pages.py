@@ -18,10 +18,15 @@ def usable() -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
 
 
-def snapshot_ids(pages: DataFrame) -> DataFrame:
-    """``(url, page_id, final_url, fetched_at, n_fetches)`` of every URL with a usable fetch."""
+def snapshot_ids(pages: DataFrame, ok: Column | None = None) -> DataFrame:
+    """``(url, page_id, final_url, fetched_at, n_fetches)`` of every URL with a usable fetch.
+
+    ``ok`` marks usable fetches; by default it is computed from the status and
+    the HTML. A page log that stores the flag passes it in, so choosing
+    snapshots reads no HTML at all.
+    """
     flagged = pages.select(
-        "url", "page_id", "final_url", "fetched_at", usable().alias("_ok")
+        "url", "page_id", "final_url", "fetched_at", (usable() if ok is None else ok).alias("_ok")
     )
     latest = F.struct("fetched_at", "page_id", "final_url")
     agg = flagged.groupBy("url").agg(

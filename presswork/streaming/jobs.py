@@ -10,8 +10,11 @@
   ``CmsStore`` with ``foreachBatch``; the store's batch markers make the
   commit of all tables atomic and a replay a no-op.
 * ``start_page_ingest`` lands each micro-batch of fetched pages in a page
-  log inside the store and runs the incremental ingest over the log, so an
-  article page and the listing that finds it may arrive in any order. The
+  log inside the store, parses that batch's listing pages once into a
+  listing log, and runs the incremental ingest over the logs, so an article
+  page and the listing that finds it may arrive in any order. Snapshots are
+  chosen from page metadata, and only pages of newly found links are read
+  whole and extracted. The
   incremental cut-off uses the seen set as it stood when the stream began,
   so a crawl spread over many batches does not cut itself short.
 """
@@ -19,6 +22,7 @@
 from __future__ import annotations
 
 import time
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,7 @@ from presswork.operators import pages as pg
 from presswork.plans.discovery_jobs import Crawl
 from presswork.plans.ingest_jobs import ingest_batch
 from presswork.plans.merge_jobs import merge_batch
+from presswork.session import cut_lineage
 from presswork.sources.store import CmsStore, list_names
 from presswork.sources.tables import SCHEMAS
 
@@ -135,27 +140,76 @@ def start_feed_merge(
     return writer.start()
 
 
+PAGE_LOG_SCHEMA = T.StructType(SCHEMAS["crawl_pages"].fields + [T.StructField("usable", T.BooleanType())])
+
+
 class _LoggedCrawl(Crawl):
-    """A crawl whose fetched pages are the page log of a store, not a data folder's table."""
+    """A crawl over the logs a page stream keeps in its store, not over a data folder's table.
 
-    def __init__(self, spark: SparkSession, data_dir: str, pages: DataFrame):
+    Snapshots are chosen from the logged page metadata (HTML is not read
+    for that), listing pages come from the log of parsed listings, each
+    fetch parsed once in the batch that brought it, and only the pages of
+    newly discovered links have their HTML read, for extraction.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, pages: DataFrame, listings: DataFrame):
         super().__init__(spark, data_dir)
         self._pages = pages
+        self._listings = listings
 
     @property
     def pages(self) -> DataFrame:
         return self._pages
 
+    @cached_property
+    def snapshot_ids(self) -> DataFrame:
+        return pg.snapshot_ids(self._pages, F.col("usable"))
 
-def page_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
-    """Pages landed by committed batches and by batch ``upto`` itself."""
-    root = f"{store.root}/_pages"
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        ids = self.snapshot_ids.select("page_id")
+        return self._pages.join(ids, "page_id", "left_semi").select("url", "page_id", "final_url", "fetched_at", "html")
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return cut_lineage(self._listings.join(self.snapshot_ids.select("page_id"), "page_id", "left_semi"))
+
+
+def _logged(spark: SparkSession, store: CmsStore, name: str, schema: T.StructType, upto: int) -> DataFrame:
+    """Rows a page stream logged under ``name`` in committed batches and in batch ``upto`` itself."""
+    root = f"{store.root}/{name}"
     done = set(store.committed())
     ids = [int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch=")]
     keep = [b for b in ids if b in done or b == upto]
     if not keep:
-        return spark.createDataFrame([], SCHEMAS["crawl_pages"])
-    return spark.read.schema(SCHEMAS["crawl_pages"]).parquet(*[f"{root}/batch={b}" for b in sorted(keep)])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in sorted(keep)])
+
+
+def page_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
+    """Pages landed by committed batches and by batch ``upto`` itself, with their ``usable`` flag."""
+    return _logged(spark, store, "_pages", PAGE_LOG_SCHEMA, upto)
+
+
+def listing_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
+    """Parsed listing fetches of committed batches and of batch ``upto`` itself."""
+    return _logged(spark, store, "_listings", ls.LISTING_OUT, upto)
+
+
+def log_batch(store: CmsStore, batch: DataFrame, batch_id: int, rules: RuleBook) -> None:
+    """Log one micro-batch of fetched pages: the pages with their flag, then their parsed listings.
+
+    Only this batch's listing fetches are parsed; a later batch reads the
+    parsed rows instead of parsing the page again.
+    """
+    spark = batch.sparkSession
+    pages_dir = f"{store.root}/_pages/batch={batch_id}"
+    batch.select(*[F.col(f.name) for f in SCHEMAS["crawl_pages"].fields], pg.usable().alias("usable")).write.mode(
+        "overwrite"
+    ).parquet(pages_dir)
+    landed = spark.read.schema(PAGE_LOG_SCHEMA).parquet(pages_dir).where(F.col("usable"))
+    parsed = ls.listing_pass(ls.listing_pages(landed, rules), rules)
+    parsed.write.mode("overwrite").parquet(f"{store.root}/_listings/batch={batch_id}")
 
 
 def start_page_ingest(
@@ -176,11 +230,14 @@ def start_page_ingest(
     # store's batches are this stream's batch ids, so that is its base state.
     start_seen = store.read("seen", upto=-1)
 
+    rules = Crawl(spark, data_dir).rules
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        if int(batch_id) in store.committed():
+        bid = int(batch_id)
+        if bid in store.committed():
             return
-        batch.write.mode("overwrite").parquet(f"{store.root}/_pages/batch={batch_id}")
-        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, int(batch_id)))
+        log_batch(store, batch, bid, rules)
+        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listing_log(spark, store, bid))
         ingest_batch(
             store, int(batch_id), crawl, crawl.t.channels, crawl.t.image_blobs, int(time.time()), cutoff_seen=start_seen
         )
