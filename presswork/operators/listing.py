@@ -156,14 +156,18 @@ def walk_pagination(
     Pointer doubling: ``jump[j]`` maps a page to the page ``2**j`` steps on.
     Expanding the seed through ``jump[J-1] .. jump[0]`` yields the page at
     every distance below ``2**J`` exactly once; a cycle only repeats pages,
-    and the minimum depth per page keeps the first visit.
+    and the minimum depth per page keeps the first visit. Doubling stops when
+    no longer jump exists or when a jump would outrun the number of edges,
+    the longest any path can be.
     """
     targets = snapshot_urls.select(F.col("url").alias("dst")).distinct()
     edges = links.where(F.col("next_url").isNotNull()).select(F.col("url").alias("src"), F.col("next_url").alias("dst"))
     jump = cut_lineage(edges.join(targets, "dst", "left_semi"))
+    # No path is longer than the number of edges, so no jump needs to be longer either.
+    longest = min(max_depth, jump.count())
     jumps = [jump]
     step = 1
-    while step * 2 <= max_depth:
+    while step * 2 <= longest:
         a = jumps[-1].alias("a")
         b = jumps[-1].alias("b")
         nxt = cut_lineage(
