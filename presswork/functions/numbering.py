@@ -1,10 +1,11 @@
 """Dense, gap-free numbering of rows in a global order, without one-task windows.
 
 ``row_number().over(Window.orderBy(...))`` pulls every row into a single
-task. Here the rows are range-partitioned and sorted within partitions,
-the result is checkpointed so the sampled range boundaries stay fixed,
-and each row's number is its partition's offset (a running sum over one
-count per partition) plus its place inside the partition.
+task. Here the rows are range-partitioned and sorted within partitions;
+each row's partition and place in it are written out together with the
+row, so the sampled range boundaries stay fixed, and each row's number is
+its partition's offset (a running sum over one count per partition) plus
+its place inside the partition.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ def number_rows(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = cut_lineage(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols))
-    tagged = ordered.withColumn("_np_pid", F.spark_partition_id()).withColumn(
-        "_np_row", F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    tagged = cut_lineage(
+        ordered.withColumn("_np_pid", F.spark_partition_id()).withColumn(
+            "_np_row", F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+        )
     )
     counts = tagged.groupBy("_np_pid").agg(F.count(F.lit(1)).alias("_np_n"))
     before = Window.orderBy("_np_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,7 @@
 """Session helpers: building a session, and the shared folders a job writes to.
 
-Jobs never pick a machine-local temporary folder. Lineage is cut with
-``DataFrame.checkpoint`` into the folder the cluster names in
+Jobs never pick a machine-local temporary folder. Lineage is cut by writing
+a Parquet table into the folder the cluster names in
 ``spark.checkpoint.dir``; output tables go under ``presswork.output.dir``,
 falling back to Spark's own warehouse folder.
 """
@@ -58,14 +58,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return a DataFrame over it.
+    """Write ``df`` as a Parquet table under the checkpoint folder and return a DataFrame over it.
 
     Used where a plan would otherwise grow with each round of an iterative
-    algorithm, and where a sampled partitioning must stay fixed between two
-    passes. Reliable checkpoints survive the loss of an executor.
+    algorithm, or where a result is read by several later steps. The plan
+    runs once (an RDD checkpoint runs it twice unless it is cached first);
+    the table is compressed, column-pruned on read and carries size
+    statistics for the planner, and, being in the shared checkpoint folder,
+    it survives the loss of an executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
