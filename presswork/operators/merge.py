@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presswork.functions.lists import ordered_lists
 from presswork.functions.numbering import number_rows
 from presswork.operators.feed import NATURAL_KEY
 
@@ -238,13 +239,8 @@ def tag_index(postings: DataFrame, tags: DataFrame) -> DataFrame:
     list is built only here, on output; the index itself stays as rows, since
     a tag's list grows with the whole archive.
     """
-    ordered = postings.groupBy("tag_id").agg(
-        F.array_sort(F.collect_list(F.struct("write_seq", "pos", "archive_id"))).alias("_p"),
-        F.count(F.lit(1)).alias("nums"),
-    )
-    return ordered.join(tags, "tag_id").select(
-        "tag_id", "name", F.transform("_p", lambda p: p["archive_id"]).alias("archives"), "nums"
-    )
+    ordered = ordered_lists(postings, ["tag_id"], ["write_seq", "pos"], "archive_id", "archives", "nums")
+    return ordered.join(tags, "tag_id").select("tag_id", "name", "archives", "nums")
 
 
 def archives_after_merge(archives: DataFrame, bodies: DataFrame, plan: MergePlan, run_time: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from presswork.functions.dates import DEFAULT_ZONE, KNOWN_FORMATS
+from presswork.functions.lists import ordered_lists
 from presswork.operators.feed import NATURAL_KEY
 from presswork.session import ensure_python_path
 
@@ -66,9 +67,15 @@ def section_article_counts(postings: DataFrame, tags: DataFrame, archives: DataF
     pairs = named.join(stored, "archive_id", "left").select(
         "name", F.when(F.col("_stored"), F.col("archive_id")).alias("archive_id")
     ).distinct()
-    return pairs.groupBy("name").agg(
-        F.count("archive_id").alias("n_articles"),
-        F.array_sort(F.collect_list("archive_id")).alias("article_ids"),
+    # A tag whose postings all point at missing archives still has a row, with no ids.
+    names = pairs.select("name").distinct()
+    lists = ordered_lists(
+        pairs.where(F.col("archive_id").isNotNull()), ["name"], ["archive_id"], "archive_id", "article_ids", "n_articles"
+    )
+    return names.join(lists, "name", "left").select(
+        "name",
+        F.coalesce(F.col("n_articles"), F.lit(0)).cast("long").alias("n_articles"),
+        F.coalesce(F.col("article_ids"), F.array().cast("array<bigint>")).alias("article_ids"),
     )
 
 

@@ -80,9 +80,9 @@ def test_half_written_batch_is_invisible_and_rerun_completes(spark, tables):
     assert store.committed() == []
     assert store.read("archives").count() == tables.cms_archives.count()
     assert mj.merge_batch(store, 0, tables.feed_records, tables.channels, RUN_TIME)
-    reference = new_store(spark, tables, "crash-ref")
-    mj.merge_batch(reference, 0, tables.feed_records, tables.channels, RUN_TIME)
-    assert state(store)[0] == state(reference)[0]
+    expected = new_store(spark, tables, "crash-ref")
+    mj.merge_batch(expected, 0, tables.feed_records, tables.channels, RUN_TIME)
+    assert state(store)[0] == state(expected)[0]
 
 
 def land(feed, folder: str, cuts: list[int]) -> list[str]:
