@@ -190,6 +190,11 @@ def walk_pagination(
             F.col("_dst").isNotNull() & (F.col("depth") + size <= max_depth),
             F.struct(F.col("_dst").alias("url"), (F.col("depth") + size).alias("depth")),
         )
+        # Keep each page's first visit per seed. The path from a page is fixed,
+        # so whatever a later visit reaches, the first reaches sooner; this
+        # bounds the frontier by the pages a seed reaches, also when its path
+        # ends in a cycle. Partitioning by url alone serves both this
+        # aggregate and the next step's join, so the step shuffles once.
         frontier = (
             joined.select(
                 "section_no",
@@ -199,8 +204,11 @@ def walk_pagination(
             )
             .where(F.col("_p").isNotNull())
             .select("section_no", "source", "block_type", "_p.url", "_p.depth")
+            .repartition("url")
+            .groupBy("url", "section_no", "source", "block_type")
+            .agg(F.min("depth").alias("depth"))
         )
-    return frontier.groupBy("section_no", "source", "block_type", "url").agg(F.min("depth").cast("int").alias("depth"))
+    return frontier.select("section_no", "source", "block_type", "url", F.col("depth").cast("int").alias("depth"))
 
 
 def number_entries(walked: DataFrame, entry_rows: DataFrame) -> DataFrame:
