@@ -106,10 +106,13 @@ class CmsStore:
             return base
         if table != "archives":
             return base.unionByName(deltas.drop("batch"))
+        # Only rows changed by a batch are grouped; the base keeps every row no
+        # batch touched. The changed ids are few next to the base, so the
+        # anti-join is broadcast whenever AQE measures them small, and the
+        # base is then read without a shuffle.
         cols = [f.name for f in STORE_SCHEMAS["archives"].fields]
-        versions = base.withColumn("batch", F.lit(-1).cast("long")).unionByName(deltas)
-        latest = versions.groupBy("id").agg(F.max_by(F.struct(*cols), "batch").alias("_row"))
-        return latest.select("_row.*")
+        changed = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select("_row.*")
+        return base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
 
     def commit(self, batch_id: int, deltas: dict[str, DataFrame]) -> bool:
         """Write every table's delta for ``batch_id`` (empty when absent), then its marker.
