@@ -18,22 +18,42 @@ def usable() -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
 
 
-def snapshot_ids(pages: DataFrame, ok: Column | None = None) -> DataFrame:
-    """``(url, page_id, final_url, fetched_at, n_fetches)`` of every URL with a usable fetch.
-
-    ``ok`` marks usable fetches; by default it is computed from the status and
-    the HTML. A page log that stores the flag passes it in, so choosing
-    snapshots reads no HTML at all.
+def snapshot_state(pages: DataFrame, ok: Column | None = None, prior: DataFrame | None = None) -> DataFrame:
+    """``(url, page_id, final_url, fetched_at, n_fetches)`` of every fetched URL.
+
+    ``page_id``, ``final_url`` and ``fetched_at`` are those of the URL's
+    latest usable fetch, and null when it has none. ``ok`` marks usable
+    fetches; by default it is computed from the status and the HTML. A page
+    log that stores the flag passes it in, so no HTML is read. ``prior`` is
+    an earlier state of the same shape: the result then equals the state of
+    the earlier fetches and ``pages`` together, so a stream can keep one row
+    per URL instead of rescanning every fetch it has logged.
     """
     flagged = pages.select(
-        "url", "page_id", "final_url", "fetched_at", (usable() if ok is None else ok).alias("_ok")
+        "url",
+        "page_id",
+        "final_url",
+        "fetched_at",
+        (usable() if ok is None else ok).alias("_ok"),
+        F.lit(1).cast("long").alias("_n"),
     )
+    if prior is not None:
+        flagged = flagged.unionByName(
+            prior.select(
+                "url",
+                "page_id",
+                "final_url",
+                "fetched_at",
+                F.col("page_id").isNotNull().alias("_ok"),
+                F.col("n_fetches").cast("long").alias("_n"),
+            )
+        )
     latest = F.struct("fetched_at", "page_id", "final_url")
     agg = flagged.groupBy("url").agg(
         F.max_by(latest, F.when(F.col("_ok"), F.struct("fetched_at", "page_id"))).alias("_s"),
-        F.count(F.lit(1)).alias("n_fetches"),
+        F.sum("_n").alias("n_fetches"),
     )
-    return agg.where(F.col("_s").isNotNull()).select(
+    return agg.select(
         "url",
         F.col("_s.page_id").alias("page_id"),
         F.col("_s.final_url").alias("final_url"),
@@ -42,6 +62,11 @@ def snapshot_ids(pages: DataFrame, ok: Column | None = None) -> DataFrame:
     )
 
 
+def snapshot_ids(pages: DataFrame, ok: Column | None = None) -> DataFrame:
+    """``(url, page_id, final_url, fetched_at, n_fetches)`` of every URL with a usable fetch."""
+    return snapshot_state(pages, ok).where(F.col("page_id").isNotNull())
+
+
 def snapshots(pages: DataFrame) -> DataFrame:
     """Current page per URL, with its HTML: ``(url, page_id, final_url, fetched_at, html)``."""
     ids = snapshot_ids(pages).select("page_id")

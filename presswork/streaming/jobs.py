@@ -13,8 +13,8 @@
   log inside the store, parses that batch's listing pages once into a
   listing log, and runs the incremental ingest over the logs, so an article
   page and the listing that finds it may arrive in any order. Snapshots are
-  chosen from page metadata, and only pages of newly found links are read
-  whole and extracted. The
+  kept as one row per URL, updated from each batch's page metadata, and
+  only pages of newly found links are read whole and extracted. The
   incremental cut-off uses the seen set as it stood when the stream began,
   so a crawl spread over many batches does not cut itself short.
 """
@@ -146,16 +146,19 @@ PAGE_LOG_SCHEMA = T.StructType(SCHEMAS["crawl_pages"].fields + [T.StructField("u
 class _LoggedCrawl(Crawl):
     """A crawl over the logs a page stream keeps in its store, not over a data folder's table.
 
-    Snapshots are chosen from the logged page metadata (HTML is not read
-    for that), listing pages come from the log of parsed listings, each
+    Snapshots come from the stream's per-URL snapshot state (no HTML is
+    read for them), listing pages come from the log of parsed listings, each
     fetch parsed once in the batch that brought it, and only the pages of
     newly discovered links have their HTML read, for extraction.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, pages: DataFrame, listings: DataFrame):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, pages: DataFrame, listings: DataFrame, state: DataFrame
+    ):
         super().__init__(spark, data_dir)
         self._pages = pages
         self._listings = listings
+        self._state = state
 
     @property
     def pages(self) -> DataFrame:
@@ -163,7 +166,7 @@ class _LoggedCrawl(Crawl):
 
     @cached_property
     def snapshot_ids(self) -> DataFrame:
-        return pg.snapshot_ids(self._pages, F.col("usable"))
+        return self._state.where(F.col("page_id").isNotNull())
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -175,12 +178,25 @@ class _LoggedCrawl(Crawl):
         return cut_lineage(self._listings.join(self.snapshot_ids.select("page_id"), "page_id", "left_semi"))
 
 
-def _logged(spark: SparkSession, store: CmsStore, name: str, schema: T.StructType, upto: int) -> DataFrame:
-    """Rows a page stream logged under ``name`` in committed batches and in batch ``upto`` itself."""
+def _batches(spark: SparkSession, store: CmsStore, name: str) -> list[int]:
+    root = f"{store.root}/{name}"
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch="))
+
+
+def _logged(
+    spark: SparkSession, store: CmsStore, name: str, schema: T.StructType, upto: int, after: int | None = None
+) -> DataFrame:
+    """Rows a page stream logged under ``name`` in committed batches and in batch ``upto`` itself.
+
+    With ``after``, only batches with a higher id are read.
+    """
     root = f"{store.root}/{name}"
     done = set(store.committed())
-    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch=")]
-    keep = [b for b in ids if b in done or b == upto]
+    keep = [
+        b
+        for b in _batches(spark, store, name)
+        if (b in done or b == upto) and b <= upto and (after is None or b > after)
+    ]
     if not keep:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in sorted(keep)])
@@ -196,6 +212,38 @@ def listing_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
     return _logged(spark, store, "_listings", ls.LISTING_OUT, upto)
 
 
+SNAPSHOT_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("final_url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("n_fetches", T.LongType()),
+    ]
+)
+
+
+def update_snapshot_state(spark: SparkSession, store: CmsStore, batch_id: int) -> DataFrame:
+    """Write and return the per-URL snapshot state as of batch ``batch_id``.
+
+    The state of the latest committed batch before it is merged with the
+    page metadata logged since, normally this batch's alone. A URL re-fetched
+    thousands of times stays one row, so a micro-batch reads the state and
+    its own pages instead of every fetch the stream has logged. Without an
+    earlier state, the whole log is read once.
+    """
+    done = set(store.committed())
+    earlier = [b for b in _batches(spark, store, "_snapshots") if b in done and b < batch_id]
+    prior, after = None, None
+    if earlier:
+        after = earlier[-1]
+        prior = spark.read.schema(SNAPSHOT_STATE_SCHEMA).parquet(f"{store.root}/_snapshots/batch={after}")
+    fetches = _logged(spark, store, "_pages", PAGE_LOG_SCHEMA, batch_id, after)
+    folder = f"{store.root}/_snapshots/batch={batch_id}"
+    pg.snapshot_state(fetches, F.col("usable"), prior).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(SNAPSHOT_STATE_SCHEMA).parquet(folder)
+
+
 def log_batch(store: CmsStore, batch: DataFrame, batch_id: int, rules: RuleBook) -> None:
     """Log one micro-batch of fetched pages: the pages with their flag, then their parsed listings.
 
@@ -237,7 +285,8 @@ def start_page_ingest(
         if bid in store.committed():
             return
         log_batch(store, batch, bid, rules)
-        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listing_log(spark, store, bid))
+        state = update_snapshot_state(spark, store, bid)
+        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listing_log(spark, store, bid), state)
         ingest_batch(
             store, int(batch_id), crawl, crawl.t.channels, crawl.t.image_blobs, int(time.time()), cutoff_seen=start_seen
         )
@@ -255,4 +304,5 @@ __all__ = [
     "start_feed_merge",
     "start_new_links",
     "start_page_ingest",
+    "update_snapshot_state",
 ]
