@@ -35,7 +35,6 @@ from presswork.operators import pages as pg
 from presswork.plans.discovery_jobs import Crawl
 from presswork.plans.ingest_jobs import ingest_batch
 from presswork.plans.merge_jobs import merge_batch
-from presswork.session import cut_lineage
 from presswork.sources.store import CmsStore, list_names
 from presswork.sources.tables import SCHEMAS
 
@@ -147,9 +146,10 @@ class _LoggedCrawl(Crawl):
     """A crawl over the logs a page stream keeps in its store, not over a data folder's table.
 
     Snapshots come from the stream's per-URL snapshot state (no HTML is
-    read for them), listing pages come from the log of parsed listings, each
-    fetch parsed once in the batch that brought it, and only the pages of
-    newly discovered links have their HTML read, for extraction.
+    read for them), listing pages from its parsed listings of those
+    snapshots, each fetch parsed once in the batch that brought it, and only
+    the pages of newly discovered links have their HTML read, for
+    extraction.
     """
 
     def __init__(
@@ -175,7 +175,7 @@ class _LoggedCrawl(Crawl):
 
     @cached_property
     def listings(self) -> DataFrame:
-        return cut_lineage(self._listings.join(self.snapshot_ids.select("page_id"), "page_id", "left_semi"))
+        return self._listings
 
 
 def _batches(spark: SparkSession, store: CmsStore, name: str) -> list[int]:
@@ -207,9 +207,30 @@ def page_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
     return _logged(spark, store, "_pages", PAGE_LOG_SCHEMA, upto)
 
 
-def listing_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
-    """Parsed listing fetches of committed batches and of batch ``upto`` itself."""
-    return _logged(spark, store, "_listings", ls.LISTING_OUT, upto)
+def listing_log(spark: SparkSession, store: CmsStore, upto: int, after: int | None = None) -> DataFrame:
+    """Parsed listing fetches of committed batches and of batch ``upto`` itself (only after ``after``)."""
+    return _logged(spark, store, "_listings", ls.LISTING_OUT, upto, after)
+
+
+def update_listing_state(spark: SparkSession, store: CmsStore, batch_id: int, state: DataFrame) -> DataFrame:
+    """Write and return the parsed listings of the current snapshots as of batch ``batch_id``.
+
+    The listings kept by the latest committed batch before it, together with
+    those parsed since, are narrowed to the pages that are snapshots in
+    ``state``. Every earlier fetch of a start page drops out once a later
+    one replaces it, so a micro-batch reads one parsed listing per page.
+    """
+    done = set(store.committed())
+    earlier = [b for b in _batches(spark, store, "_current_listings") if b in done and b < batch_id]
+    after = earlier[-1] if earlier else None
+    parsed = listing_log(spark, store, batch_id, after)
+    if after is not None:
+        kept = spark.read.schema(ls.LISTING_OUT).parquet(f"{store.root}/_current_listings/batch={after}")
+        parsed = kept.unionByName(parsed)
+    current = state.where(F.col("page_id").isNotNull()).select("page_id")
+    folder = f"{store.root}/_current_listings/batch={batch_id}"
+    parsed.join(current, "page_id", "left_semi").write.mode("overwrite").parquet(folder)
+    return spark.read.schema(ls.LISTING_OUT).parquet(folder)
 
 
 SNAPSHOT_STATE_SCHEMA = T.StructType(
@@ -286,7 +307,8 @@ def start_page_ingest(
             return
         log_batch(store, batch, bid, rules)
         state = update_snapshot_state(spark, store, bid)
-        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listing_log(spark, store, bid), state)
+        listings = update_listing_state(spark, store, bid, state)
+        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listings, state)
         ingest_batch(
             store, int(batch_id), crawl, crawl.t.channels, crawl.t.image_blobs, int(time.time()), cutoff_seen=start_seen
         )
@@ -304,5 +326,6 @@ __all__ = [
     "start_feed_merge",
     "start_new_links",
     "start_page_ingest",
+    "update_listing_state",
     "update_snapshot_state",
 ]
