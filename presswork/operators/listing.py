@@ -9,8 +9,9 @@ it (resolution aside) is built-in DataFrame work:
   page of depth, so a section thousands of pages deep costs the same number
   of stages as a short one;
 * discovery numbering is a global dense numbering without a one-task window;
-* per-section cut-offs are one row per seed, broadcast back to the entries,
-  so a section holding a third of all entries is never a single shuffle key.
+* per-section cut-offs are one row per seed, joined back to the entries
+  (broadcast when measured small), so a section holding a third of all
+  entries is never a single shuffle key.
 """
 
 from __future__ import annotations
@@ -279,10 +280,12 @@ def incremental_cutoff(numbered: DataFrame, seen: DataFrame, enabled: bool = Tru
     )
     if not enabled:
         return flagged
-    # One row per seed: seeds come from the section configuration, so broadcasting it is bounded.
+    # One row per section: Spark broadcasts it when it measures it small (a
+    # section table is configuration); otherwise AQE splits a hot section's
+    # entries across tasks in the shuffle join.
     cuts = flagged.groupBy("section_no").agg(F.min(F.when(F.col("seen"), F.col("depth"))).alias("_cut"))
     return (
-        flagged.join(F.broadcast(cuts), "section_no")
+        flagged.join(cuts, "section_no")
         .where(F.col("_cut").isNull() | (F.col("depth") <= F.col("_cut")))
         .drop("_cut")
     )
