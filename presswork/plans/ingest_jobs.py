@@ -26,6 +26,7 @@ from presswork.functions.urls import link_key
 from presswork.operators import articles as ar
 from presswork.operators import images as im
 from presswork.operators import listing as ls
+from presswork.operators import pages as pg
 from presswork.plans.discovery_jobs import Crawl
 from presswork.plans.image_jobs import mirror_deltas
 from presswork.plans.merge_jobs import _base_state, merge_deltas, store_result
@@ -152,6 +153,25 @@ def ingest_batch(
     """
     if batch_id in store.committed():
         return False
+    deltas, _, _ = ingest_deltas(store, c, channels, blobs, run_time, cutoff, cutoff_seen)
+    return store.commit(batch_id, deltas)
+
+
+def ingest_deltas(
+    store: CmsStore,
+    c: Crawl,
+    channels: DataFrame,
+    blobs: DataFrame,
+    run_time: int,
+    cutoff: bool = True,
+    cutoff_seen: DataFrame | None = None,
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """What one incremental run adds to ``store``, not yet committed.
+
+    Returns ``(deltas, links, records)``: a delta per store table, the new
+    article links the run discovered, and the merge candidates it extracted
+    from their pages (both already materialised).
+    """
     seen = store.read("seen")
     links, discovery_rejects = discover(c, seen, cutoff, cutoff_seen)
     links = cut_lineage(links)
@@ -173,7 +193,7 @@ def ingest_batch(
         .unionByName(reject_rows(discovery_rejects, "discovery"))
         .unionByName(images["rejects"])
     )
-    return store.commit(batch_id, deltas)
+    return deltas, links, records
 
 
 def _source_of(c: Crawl) -> str:
@@ -192,3 +212,71 @@ def ingest_articles_batch(spark: SparkSession, data_dir: str, run_time: int | No
     ingest_batch(store, 0, c, c.t.channels, c.t.image_blobs, run_time)
     return store_result(store)
 
+
+
+def _count(df: DataFrame, step_no: int, step: str, where=None) -> DataFrame:
+    rows = df if where is None else df.where(where)
+    return rows.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(step_no).alias("step_no"), F.lit(step).alias("step"), F.col("n").cast("long").alias("n")
+    )
+
+
+def ingest_run_summary(spark: SparkSession, data_dir: str, run_time: int | None = None) -> DataFrame:
+    """Counts of one incremental run, step by step: ``(step_no, step, n)``.
+
+    Runs the ingest of ``ingest_articles_batch`` and reports how many fetches
+    and snapshots it read, listing pages it walked, entries it found, cut at
+    stored links and dropped as already stored, new links, articles
+    extracted, archives inserted or widened, bodies, tag postings, tags and
+    seen URLs added, assets stored, and rejects per stage and reason. Every
+    count is a global aggregate over a table of the run, so the report costs
+    one small job per count and never gathers rows on the Spark driver.
+    """
+    c = Crawl(spark, data_dir)
+    run_time = int(time.time()) if run_time is None else run_time
+    store = CmsStore(spark, run_folder(spark, "cms_ingest"), _base_state(c.t))
+    seen = store.read("seen")
+    deltas, links, records = ingest_deltas(store, c, c.t.channels, c.t.image_blobs, run_time)
+    store.commit(0, deltas)
+
+    entries = ar.listing_dates(c.numbered, c.rules).where(F.col("link").isNotNull())
+    cut = ls.incremental_cutoff(entries, seen)
+    kept = ls.filter_unseen(cut, seen)
+    archives = store.read_batch("archives", 0).join(c.t.cms_archives.select("id", F.lit(True).alias("_old")), "id", "left")
+    seen_added = store.read_batch("seen", 0)
+    counts = [
+        _count(c.pages, 1, "fetches read"),
+        _count(c.pages, 2, "usable fetches", pg.usable()),
+        _count(c.snapshot_ids, 3, "current pages"),
+        _count(c.walked, 4, "listing pages walked"),
+        _count(c.numbered, 5, "entries found"),
+        _count(entries, 6, "entries with a link"),
+        _count(cut, 7, "entries kept by the cut-off"),
+        _count(kept, 8, "entries not yet stored"),
+        _count(links, 9, "new article links"),
+        _count(records, 10, "articles extracted"),
+        _count(archives, 11, "archives inserted", F.col("_old").isNull()),
+        _count(archives, 12, "archives widened", F.col("_old").isNotNull()),
+        _count(store.read_batch("bodies", 0), 13, "bodies inserted"),
+        _count(store.read_batch("tag_postings", 0), 14, "tag postings added"),
+        _count(store.read_batch("tags", 0), 15, "tags created"),
+        _count(seen_added, 16, "article URLs marked seen", F.col("kind") == "article"),
+        _count(seen_added, 17, "image URLs marked seen", F.col("kind") == "image"),
+        _count(store.read_batch("assets", 0), 18, "assets stored"),
+    ]
+    rejects = (
+        store.read_batch("rejects", 0)
+        .groupBy("stage", "reason")
+        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+        .select(
+            F.lit(19).alias("step_no"),
+            F.concat_ws(" ", F.lit("rejected"), F.col("stage"), F.coalesce(F.col("reason"), F.lit("unknown"))).alias(
+                "step"
+            ),
+            "n",
+        )
+    )
+    out = counts[0]
+    for df in counts[1:]:
+        out = out.unionByName(df)
+    return out.unionByName(rejects)

@@ -114,6 +114,13 @@ class CmsStore:
         changed = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select("_row.*")
         return base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
 
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """What committed batch ``batch_id`` wrote to ``table`` (empty if it is not committed)."""
+        deltas = self._deltas(table, [batch_id] if batch_id in self.committed() else [])
+        if deltas is None:
+            return self.spark.createDataFrame([], STORE_SCHEMAS[table])
+        return deltas.drop("batch")
+
     def commit(self, batch_id: int, deltas: dict[str, DataFrame]) -> bool:
         """Write every table's delta for ``batch_id`` (empty when absent), then its marker.
 
