@@ -19,8 +19,11 @@ OUTPUT_DIR_CONF = "presswork.output.dir"
 def build_session(master: str = "local[*]", app_name: str = "presswork", **conf: str) -> SparkSession:
     """A session with the settings the engine relies on.
 
-    ANSI mode stays on; AQE re-plans joins at run time and splits skewed
-    partitions; the UI is off because nothing reads it.
+    ANSI mode stays on; AQE re-plans joins at run time, splits skewed
+    partitions and coalesces small ones to its advisory size rather than to
+    the number of cores; the UI is off because nothing reads it. Arrow
+    batches into the Python steps hold at most 1,000 rows (and Spark's byte
+    limit per batch), because each row is a whole HTML page.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "presswork", **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
