@@ -4,10 +4,9 @@ The only Python step is ``listing_pass``: each listing page is parsed once,
 in Arrow batches, into its entries and its next-page link. Everything after
 it (resolution aside) is built-in DataFrame work:
 
-* the pagination walk uses pointer doubling: ``log2(max_depth)`` self-joins
-  of the next-link graph and as many expansion joins, instead of one job per
-  page of depth, so a section thousands of pages deep costs the same number
-  of stages as a short one;
+* the pagination walk uses pointer doubling: about ``log2`` of the longest
+  seed path in rounds, each one self-join of the next-link graph and one
+  join of the pages reached so far, instead of one job per page of depth;
 * discovery numbering is a global dense numbering without a one-task window;
 * per-section cut-offs are one row per seed, joined back to the entries
   (broadcast when measured small), so a section holding a third of all
@@ -154,62 +153,53 @@ def walk_pagination(
     Each page has at most one next link, so a seed's walk is a path that may
     end in a cycle, and a page's depth is the first time the path reaches it.
 
-    Pointer doubling: ``jump[j]`` maps a page to the page ``2**j`` steps on.
-    Expanding the seed through ``jump[J-1] .. jump[0]`` yields the page at
-    every distance below ``2**J`` exactly once; a cycle only repeats pages,
-    and the minimum depth per page keeps the first visit. Doubling stops when
-    no longer jump exists or when a jump would outrun the number of edges,
-    the longest any path can be.
+    Pointer doubling, interleaved with the walk: after round ``k``,
+    ``reached`` holds every page at distance below ``2**k`` from each seed,
+    at its first-visit depth, and ``jump`` maps a page to the page ``2**k``
+    steps on. Shifting ``reached`` by ``jump`` adds the pages at distances
+    ``2**k .. 2**(k+1) - 1``; the path from a page is fixed, so whatever a
+    later visit of a page reaches, its first visit reaches sooner, and only
+    first visits need to be shifted. When a round adds no page, every path
+    has ended or closed a cycle, and the walk stops. The number of rounds is
+    the log of the longest path from a seed, not of the whole graph, and
+    each round is two joins whose inputs are written out, so plans stay
+    small.
     """
     targets = snapshot_urls.select(F.col("url").alias("dst")).distinct()
     edges = links.where(F.col("next_url").isNotNull()).select(F.col("url").alias("src"), F.col("next_url").alias("dst"))
     jump = cut_lineage(edges.join(targets, "dst", "left_semi"))
-    # No path is longer than the number of edges, so no jump needs to be longer either.
-    longest = min(max_depth, jump.count())
-    jumps = [jump]
-    step = 1
-    while step * 2 <= longest:
-        a = jumps[-1].alias("a")
-        b = jumps[-1].alias("b")
-        nxt = cut_lineage(
-            a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        )
-        if nxt.isEmpty():
-            break
-        jumps.append(nxt)
-        step *= 2
-
+    seed_cols = ["section_no", "source", "block_type"]
     starts = seeds.join(
         snapshot_urls.select(F.col("url").alias("start_url")).distinct(), "start_url", "left_semi"
-    ).select("section_no", "source", "block_type", F.col("start_url").alias("url"), F.lit(0).alias("depth"))
-    frontier = starts
-    for j in reversed(range(len(jumps))):
-        size = 1 << j
-        hop = jumps[j].select(F.col("src").alias("url"), F.col("dst").alias("_dst"))
-        joined = frontier.join(hop, "url", "left")
-        further = F.when(
-            F.col("_dst").isNotNull() & (F.col("depth") + size <= max_depth),
-            F.struct(F.col("_dst").alias("url"), (F.col("depth") + size).alias("depth")),
+    ).select(*seed_cols, F.col("start_url").alias("url"), F.lit(0).alias("depth"))
+    reached = cut_lineage(starts.dropDuplicates([*seed_cols, "url"]))
+    n_reached = reached.count()
+    size = 1
+    while size <= max_depth and n_reached > 0:
+        hop = jump.select(F.col("src").alias("url"), F.col("dst").alias("_dst"))
+        shifted = (
+            reached.join(hop, "url")
+            .where(F.col("depth") + size <= max_depth)
+            .select(*seed_cols, F.col("_dst").alias("url"), (F.col("depth") + size).alias("depth"))
         )
-        # Keep each page's first visit per seed. The path from a page is fixed,
-        # so whatever a later visit reaches, the first reaches sooner; this
-        # bounds the frontier by the pages a seed reaches, also when its path
-        # ends in a cycle. Partitioning by url alone serves both this
-        # aggregate and the next step's join, so the step shuffles once.
-        frontier = (
-            joined.select(
-                "section_no",
-                "source",
-                "block_type",
-                F.explode(F.array(F.struct("url", "depth"), further)).alias("_p"),
-            )
-            .where(F.col("_p").isNotNull())
-            .select("section_no", "source", "block_type", "_p.url", "_p.depth")
-            .repartition("url")
-            .groupBy("url", "section_no", "source", "block_type")
-            .agg(F.min("depth").alias("depth"))
+        # Pages already reached keep their depth: every shifted depth is larger.
+        grown = cut_lineage(
+            reached.unionByName(shifted).groupBy(*seed_cols, "url").agg(F.min("depth").alias("depth"))
         )
-    return frontier.select("section_no", "source", "block_type", "url", F.col("depth").cast("int").alias("depth"))
+        n_grown = grown.count()
+        reached = grown
+        if n_grown == n_reached:
+            break
+        n_reached = n_grown
+        size *= 2
+        if size <= max_depth:
+            a, b = jump.alias("a"), jump.alias("b")
+            jump = cut_lineage(
+                a.join(b, F.col("a.dst") == F.col("b.src")).select(
+                    F.col("a.src").alias("src"), F.col("b.dst").alias("dst")
+                )
+            )
+    return reached.select(*seed_cols, "url", F.col("depth").cast("int").alias("depth"))
 
 
 def number_entries(walked: DataFrame, entry_rows: DataFrame) -> DataFrame:
