@@ -45,14 +45,33 @@ class Crawl:
     def snapshot_ids(self) -> DataFrame:
         return pg.snapshot_ids(self.pages)
 
+    def snapshots_of(self, ids: DataFrame) -> DataFrame:
+        """Current pages with their HTML, for the snapshot rows in ``ids`` (a subset of ``snapshot_ids``).
+
+        The HTML is fetched by ``page_id`` only after ``ids`` is narrowed to
+        the pages a step needs, so that side of the join is small: AQE
+        broadcasts it when it measures it small, and the page bodies are then
+        read where they lie, never shuffled.
+        """
+        return self.pages.join(ids.select("page_id"), "page_id", "left_semi").select(
+            "url", "page_id", "final_url", "fetched_at", "html"
+        )
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return pg.snapshots(self.pages)
+        """Every current page with its HTML."""
+        return self.snapshots_of(self.snapshot_ids)
 
     @cached_property
     def listings(self) -> DataFrame:
-        """Listing pass over listing snapshots, materialised once per crawl."""
-        return cut_lineage(ls.listing_pass(ls.listing_pages(self.snapshots, self.rules), self.rules))
+        """Listing pass over listing snapshots, materialised once per crawl.
+
+        The host filter applies to both sides of the HTML lookup: to the ids,
+        so only listing pages are looked up, and to the scan of pages.
+        """
+        ids = ls.listing_pages(self.snapshot_ids, self.rules)
+        pages = ls.listing_pages(self.snapshots_of(ids), self.rules)
+        return cut_lineage(ls.listing_pass(pages, self.rules))
 
     @cached_property
     def entries(self) -> DataFrame:

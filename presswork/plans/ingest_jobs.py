@@ -101,12 +101,15 @@ def discover_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawled_records(c: Crawl, links: DataFrame) -> DataFrame:
     """Extract the pages of newly discovered links and shape them as merge candidates.
 
-    Only snapshots of the new links are parsed. Each record carries the
+    Only snapshots of the new links are read whole and parsed: their ids are
+    found first, without HTML, and the HTML is looked up for those alone.
+    Each record carries the
     write order ``seq`` = discovery index, the seed's source and section tag,
     the page date (else the listing date), and a body whose image links
     point at their mirrors.
     """
-    pages = c.snapshots.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    wanted = c.snapshot_ids.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    pages = c.snapshots_of(wanted)
     parsed = ar.article_pass(ar.routed_pages(pages, c.rules), c.rules)
     entries = links.select(
         F.col("link").alias("url"), "index", "title", "block_type", "source", F.col("create_time").alias("listing_time")

@@ -176,10 +176,6 @@ class _LoggedCrawl(Crawl):
     def snapshot_ids(self) -> DataFrame:
         return self._state.where(F.col("page_id").isNotNull())
 
-    @cached_property
-    def snapshots(self) -> DataFrame:
-        ids = self.snapshot_ids.select("page_id")
-        return self._pages.join(ids, "page_id", "left_semi").select("url", "page_id", "final_url", "fetched_at", "html")
 
     @cached_property
     def listings(self) -> DataFrame:
