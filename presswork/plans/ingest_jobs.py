@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.dates import parse_epoch
-from presswork.functions.urls import link_key
+from presswork.functions.urls import authority, link_key
 from presswork.operators import articles as ar
 from presswork.operators import images as im
 from presswork.operators import listing as ls
@@ -98,6 +98,20 @@ def discover_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links
 
 
+def page_of_link(links: DataFrame, snapshot_ids: DataFrame) -> DataFrame:
+    """``(index, url)``: the fetched page of each new link, for links that have one.
+
+    A link's page is the snapshot of the link itself, else of the link
+    without its fragment: a browser or fetcher never sends the fragment, so
+    a page log may hold ``/a.htm`` for the entry ``/a.htm#top``. Both
+    candidates are joined in one pass and the exact one is preferred.
+    """
+    bare = F.substring_index(F.col("link"), "#", 1)
+    keys = links.select("index", "link", F.explode(F.array_distinct(F.array(F.col("link"), bare))).alias("url"))
+    found = keys.join(snapshot_ids.select("url"), "url")
+    return found.groupBy("index").agg(F.min_by("url", F.col("url") != F.col("link")).alias("url"))
+
+
 def crawled_records(c: Crawl, links: DataFrame) -> DataFrame:
     """Extract the pages of newly discovered links and shape them as merge candidates.
 
@@ -108,11 +122,12 @@ def crawled_records(c: Crawl, links: DataFrame) -> DataFrame:
     the page date (else the listing date), and a body whose image links
     point at their mirrors.
     """
-    wanted = c.snapshot_ids.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    pages_of = page_of_link(links, c.snapshot_ids)
+    wanted = c.snapshot_ids.join(pages_of.select("url").distinct(), "url", "left_semi")
     pages = c.snapshots_of(wanted)
     parsed = ar.article_pass(ar.routed_pages(pages, c.rules), c.rules)
-    entries = links.select(
-        F.col("link").alias("url"), "index", "title", "block_type", "source", F.col("create_time").alias("listing_time")
+    entries = links.join(pages_of, "index").select(
+        "url", "link", "index", "title", "block_type", "source", F.col("create_time").alias("listing_time")
     )
     fmt = c.rules.time_format_of(F.col("rule_id"))
     page_time = parse_epoch(F.col("date_text"), fmt)
@@ -125,6 +140,7 @@ def crawled_records(c: Crawl, links: DataFrame) -> DataFrame:
     records = attached.select(
         F.col("index").alias("seq"),
         "url",
+        "link",
         "source",
         "article_url",
         "title",
@@ -181,10 +197,14 @@ def ingest_deltas(
     records = cut_lineage(crawled_records(c, links))
     merged = merge_deltas(store, records, channels, run_time)
     fresh = merged.pop("_new_bodies")
-    requested = records.select("url", "article_url", "source").join(
+    requested = records.select("url", "link", "article_url", "source").join(
         fresh.select("article_url").distinct(), "article_url", "left_semi"
     )
-    seen_requested = requested.select("source", F.lit("article").alias("kind"), F.col("url").alias("url"))
+    # Both the entry's link and the page's URL are marked, so a later run
+    # drops either form of the link.
+    seen_requested = requested.select(
+        "source", F.lit("article").alias("kind"), F.explode(F.array_distinct(F.array("url", "link"))).alias("url")
+    )
     refs = im.image_links(records.select("url", "img"), "url", "img").where(F.col("link").isNotNull())
     wanted = ls.allowed_hosts(refs, c.rules).where(F.col("allowed")).select(F.col("link").alias("image_url")).distinct()
     images = mirror_deltas(store, blobs.join(wanted, "image_url", "left_semi"), _source_of(c))
@@ -283,3 +303,63 @@ def ingest_run_summary(spark: SparkSession, data_dir: str, run_time: int | None
     for df in counts[1:]:
         out = out.unionByName(df)
     return out.unionByName(rejects)
+
+
+def ingest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an incremental run is still waiting for: ``(kind, url, ref, tag, fetched_at, waited_s)``.
+
+    * ``kind = 'link'``: a new article link (unseen, allowed, routed, first
+      of its equivalents) whose page (as in ``page_of_link``) has no usable
+      fetch yet, the queue a fetcher works from; ``ref`` is the listing page showing it and
+      ``fetched_at`` that listing's snapshot time.
+    * ``kind = 'page'``: a current article page (routed, not on a listing
+      host) that no entry of a walked listing page links to (exactly or
+      but for a fragment) and whose URL is not stored as seen; ``ref`` is null and
+      ``fetched_at`` is the page's snapshot time.
+
+    ``waited_s`` counts seconds from ``fetched_at`` to the latest fetch of
+    the crawl, the one value read back to the Spark driver.
+    """
+    c = Crawl(spark, data_dir)
+    seen = c.t.seen_urls
+    links, _ = discover(c, seen)
+    snaps = c.snapshot_ids
+    as_of = c.pages.agg(F.max("fetched_at").alias("m")).first()["m"]
+    waited = (F.lit(as_of).cast("timestamp").cast("long") - F.col("fetched_at").cast("long")).alias("waited_s")
+
+    listing_of_entry = c.numbered.select("index", F.col("url").alias("ref"))
+    listing_times = snaps.select(F.col("url").alias("ref"), "fetched_at")
+    waiting_links = (
+        links.join(page_of_link(links, snaps), "index", "left_anti")
+        .join(listing_of_entry, "index")
+        .join(listing_times, "ref")
+        .select(
+            F.lit("link").alias("kind"),
+            F.col("link").alias("url"),
+            "ref",
+            F.col("block_type").alias("tag"),
+            "fetched_at",
+            waited,
+        )
+    )
+
+    auth = authority(F.col("url"))
+    articles = ar.routed_pages(snaps.where(auth.isNull() | ~auth.isin(c.rules.listing_hosts())), c.rules)
+    entry_links = c.numbered.where(F.col("link").isNotNull())
+    linked = entry_links.select(
+        F.explode(F.array_distinct(F.array(F.col("link"), F.substring_index(F.col("link"), "#", 1)))).alias("url")
+    ).distinct()
+    stored = seen.where(F.col("kind") == "article").select("url").distinct()
+    waiting_pages = (
+        articles.join(linked, "url", "left_anti")
+        .join(stored, "url", "left_anti")
+        .select(
+            F.lit("page").alias("kind"),
+            "url",
+            F.lit(None).cast("string").alias("ref"),
+            F.lit(None).cast("string").alias("tag"),
+            "fetched_at",
+            waited,
+        )
+    )
+    return waiting_links.unionByName(waiting_pages)
