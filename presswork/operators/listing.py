@@ -23,7 +23,7 @@ from presswork.functions.html import parse_html, select
 from presswork.functions.numbering import number_rows
 from presswork.functions.rules import RuleBook, SiteRule, apply_field, matches
 from presswork.functions.urls import authority, host, link_key, resolve, strip_unicode
-from presswork.session import cut_lineage, ensure_python_path
+from presswork.session import cut_lineage, cut_lineage_counted, ensure_python_path
 
 ENTRY = T.StructType(
     [
@@ -172,8 +172,7 @@ def walk_pagination(
     starts = seeds.join(
         snapshot_urls.select(F.col("url").alias("start_url")).distinct(), "start_url", "left_semi"
     ).select(*seed_cols, F.col("start_url").alias("url"), F.lit(0).alias("depth"))
-    reached = cut_lineage(starts.dropDuplicates([*seed_cols, "url"]))
-    n_reached = reached.count()
+    reached, n_reached = cut_lineage_counted(starts.dropDuplicates([*seed_cols, "url"]))
     size = 1
     while size <= max_depth and n_reached > 0:
         hop = jump.select(F.col("src").alias("url"), F.col("dst").alias("_dst"))
@@ -183,10 +182,9 @@ def walk_pagination(
             .select(*seed_cols, F.col("_dst").alias("url"), (F.col("depth") + size).alias("depth"))
         )
         # Pages already reached keep their depth: every shifted depth is larger.
-        grown = cut_lineage(
+        grown, n_grown = cut_lineage_counted(
             reached.unionByName(shifted).groupBy(*seed_cols, "url").agg(F.min("depth").alias("depth"))
         )
-        n_grown = grown.count()
         reached = grown
         if n_grown == n_reached:
             break

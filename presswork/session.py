@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "presswork.output.dir"
 
@@ -78,6 +79,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the number of rows written.
+
+    The count is observed while the table is written (Spark's
+    ``Observation``), so it costs no second pass over the data.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), int(seen.get["rows"])
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
