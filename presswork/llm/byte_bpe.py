@@ -10,6 +10,7 @@ it are worked out again.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: How texts are cut before byte pairs are merged: the pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES, KEPT_LENGTH = 1_000_000, 64
+KEPT_PIECES, KEPT_PREFIXES, KEPT_LENGTH = 800_000, 800_000, 64
 
 
 class Vocabulary:
@@ -32,7 +33,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.parts = lru_cache(maxsize=None)(self._parts)
-        self.adjacent = lru_cache(maxsize=1 << 20)(self._adjacent)
+        self.adjacent = lru_cache(maxsize=1 << 18)(self._adjacent)
 
     def _parts(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge, the last one, makes this token."""
@@ -112,22 +113,52 @@ class PrefixTable:
 
 
 class PieceIds(dict):
-    """Ids of each piece of text as little-endian 32-bit numbers; keeps a bounded number of pieces."""
+    """Ids of each piece of text as little-endian 32-bit numbers.
+
+    All pieces share one store of prefixes, ``last``, which holds every
+    shorter prefix of each prefix in it. So a new piece is worked out only
+    from where it departs from those before. Both stores are emptied when
+    full, and very long pieces get a table of their own.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
         self.pattern = regex.compile(SPLIT_PATTERN)
+        self.last = {b"": b""}
+
+    def _ids(self, data: bytes) -> list[int]:
+        ranks, adjacent, last, end = self.vocabulary.ranks, self.vocabulary.adjacent, self.last, len(data)
+        while data[:end] not in last:
+            end -= 1
+        for stop in range(end + 1, len(data) + 1):
+            for start in range(stop - 1, -1, -1):
+                token = data[start:stop]
+                if token in ranks and (start == 0 or adjacent(last[data[:start]], token)):
+                    last[data[:stop]] = token
+                    break
+        out, end = [], len(data)
+        while end:
+            token = last[data[:end]]
+            out.append(ranks[token])
+            end -= len(token)
+        return out[::-1]
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
-        ids = np.array(PrefixTable(self.vocabulary, data).ids() if whole is None else [whole], "<i4").tobytes()
-        if len(piece) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+        if whole is not None:
+            ids = [whole]
+        elif len(data) > KEPT_LENGTH:
+            return array("i", PrefixTable(self.vocabulary, data).ids()).tobytes()
+        else:
+            ids = self._ids(data)
+        if len(self) >= KEPT_PIECES:
+            self.clear()
+        if len(self.last) >= KEPT_PREFIXES:
+            self.last = {b"": b""}
+        self[piece] = packed = array("i", ids).tobytes()
+        return packed
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, self.pattern.findall(text or "")))

@@ -125,7 +125,7 @@ def row_of(words: Words, at: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[at]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``most`` bytes of text, or one row."""
     for batch in batches:
         _, ends = text_bytes(batch.column(column))
