@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from presswork.llm.words import hash_words, small_batches
 from presswork.session import cut_lineage
 
-FREQUENT_WORDS, CLASSES = 500, 32
+#: Frequent words that are clustered, how often one must occur at least, and their classes.
+FREQUENT_WORDS, LEAST_COUNT, CLASSES = 500, 10, 32
 #: Bytes of text whose rare words share a bucket, which one task sorts in memory.
 BUCKET_BYTES = 24 << 20
 
@@ -63,7 +64,7 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT_WORDS) -> np.ndarray:
             often = n * 20_000 >= n.sum()
             yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(n[often])], names=["word", "n"])
 
-    top = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    top = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(f"n >= {LEAST_COUNT}").orderBy(F.desc("n"), "word").limit(most)
     return np.sort(top.toPandas().word.to_numpy(np.int64).view(np.uint64))
 
 

@@ -115,7 +115,7 @@ def _search(shared, threshold: float):
 
     @F.arrow_udf("array<struct<item_id: long, containment: double>>")
     def search(texts: pa.Array) -> pa.Array:
-        parts = small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=4 << 20)
+        parts = small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=1 << 20)
         return pa.array([row for b in parts for row in contained_items(shared.value, b.column(0), threshold)], kind)
 
     return search

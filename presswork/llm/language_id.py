@@ -68,7 +68,7 @@ def learn(documents: DataFrame, sample_size: int = 6000, share: float = 0.5) ->
     picked = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, most=4 << 20):
+        for batch in small_batches(batches, most=1 << 20):
             grams, bounds = ngrams(batch.column("text"))
             names, codes = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
             both, n = np.unique(np.repeat(codes, np.diff(bounds)).astype(np.uint64) << np.uint64(32) | grams, return_counts=True)
@@ -120,7 +120,7 @@ def add_language(documents: DataFrame, filters: Filters) -> DataFrame:
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [identify(shared.value, b.column(0)) for b in small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=4 << 20)]
+        parts = [identify(shared.value, b.column(0)) for b in small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=1 << 20)]
         names, scores = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 

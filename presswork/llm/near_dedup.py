@@ -64,7 +64,7 @@ def document_shares(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((CELL_ROWS, CELLS), np.int64)
         n = 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=1 << 18):
             n += batch.num_rows
             values, _, _ = distinct(*shingles(batch.column("text")))
             for row in range(CELL_ROWS):
@@ -138,14 +138,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def keys(text: pa.Array) -> pa.Array:
-        parts = small_batches(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), most=4 << 20)
+        parts = small_batches(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), most=1 << 18)
         rows = np.concatenate([band_keys(shared.value, b.column(0)) for b in parts] or [np.zeros((0, BANDS), np.uint64)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(rows.view(np.int64).ravel()))
 
     @F.arrow_udf("binary")
     def shingle_list(text: pa.Array) -> pa.Array:
         out = []
-        for b in small_batches(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), most=4 << 20):
+        for b in small_batches(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), most=1 << 18):
             values, bounds = shingles(b.column(0))
             out += [values[i:j].tobytes() for i, j in zip(bounds, bounds[1:], strict=False)]
         return pa.array(out, pa.binary())
@@ -187,6 +187,6 @@ def group_documents(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep one document of each group, and every text without words; repeated rows of a kept document go too."""
     kept = group_documents(documents, threshold).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
-    keyed = documents.withColumn("_key", F.xxhash64("text"))
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("_key"))
     joined = keyed.join(kept, (F.col("_key") == F.col("_version")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return joined.dropDuplicates(["_key", "doc_id"]).select(*documents.columns)
+    return joined.dropDuplicates(["_key", "doc_id"]).select("row.*")

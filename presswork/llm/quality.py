@@ -162,7 +162,7 @@ def add_quality(documents: DataFrame, machine: Machine, column: str = "score") -
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=4 << 20):
+        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), most=1 << 20):
             raw, _ = raw_scores(shared.value, *features(batch.column(0)))
             out.append(1 / (1 + np.exp(-raw.astype(np.float64))))
         return pa.array(np.concatenate(out) if out else np.zeros(0))

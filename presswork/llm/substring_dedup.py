@@ -138,11 +138,11 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     at an earlier word. A null id comes first. Rows that repeat an id and a
     text are one document, and each keeps what it keeps; rows with one id and
     several texts are ordered by a hash of the text. Changes ``text`` and adds
-    ``n_words`` (words before the cut) and ``n_removed``; a null text stays
-    null with no words. Two different windows are taken for equal with a
+    ``n_words`` (words before the cut) and ``n_removed``, in place of columns
+    of these names; a null text stays null with no words. Two different windows are taken for equal with a
     chance of 1 in 2**61 or less.
     """
-    keyed = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("_version", F.xxhash64("text"))
+    keyed = documents.select(F.struct("*").alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.xxhash64("text").alias("_version"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text").mapInArrow(_deal(1 + total // BUCKET_BYTES, size), _DEALT_DDL)
     found = dealt.groupBy("bucket").applyInArrow(_meet, FOUND)
@@ -151,7 +151,7 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         out = []
-        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts, starts], names=["text", "starts"])]), most=4 << 20):
+        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts, starts], names=["text", "starts"])]), most=1 << 20):
             words, (data, ends) = hash_words(batch.column(0)), text_bytes(batch.column(0))
             for i, windows_found in enumerate(batch.column(1)):
                 own, text, removed = slice(words.bounds[i], words.bounds[i + 1]), batch.column(0)[i].as_py(), 0
@@ -163,4 +163,5 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
         return pa.array(out, pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
     joined = keyed.join(starts, ["_id", "_version"], "left").withColumn("_cut", cut(F.col("text"), F.col("_starts")))
-    return joined.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in documents.columns], "_cut.n_words", "_cut.n_removed")
+    kept = [F.col("_cut" if c == "text" else "row")[c].alias(c) for c in documents.columns if c not in ("n_words", "n_removed")]
+    return joined.select(*kept, "_cut.n_words", "_cut.n_removed")

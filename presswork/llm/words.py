@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # any odd number: it has an inverse modulo 2**64
-SLICE = 1 << 20
+SLICE = 1 << 14
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -56,7 +56,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(count, BASE, np.uint64), np.full(count, pow(BASE, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
@@ -75,7 +75,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, tabl
         m = int(np.searchsorted(starts, base + SLICE))
         part = values[base : stops[m - 1]]
         part = part if table is None else table[part]
-        up, down = _powers(1 << max(21, int(len(part)).bit_length()))
+        up, down = _powers(1 << max(15, int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[: len(part)], out=sums[1:])
         a = starts[k:m] - base
