@@ -14,10 +14,15 @@ from presswork.llm import byte_bpe, decontamination, jobs, near_dedup, quality,
 from presswork.session import cut_lineage
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents with all their columns in ``row``, so that no name clashes with one that an operator adds."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose chance of good quality, learned from the labels, is under 0.3."""
     machine = quality.train(docs, jobs.table(spark, data_dir, "labels"))
-    return quality.add_quality(docs, machine, "_quality").where(F.col("_quality") >= jobs.GOOD_QUALITY).select(*docs.columns)
+    return quality.add_quality(packed(docs), machine).where(F.col("score") >= jobs.GOOD_QUALITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,17 +32,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that appear earlier in the corpus; drop documents of which nothing is left."""
-    cut = substring_dedup.remove_repeats(docs)
-    texts = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    cut = substring_dedup.remove_repeats(packed(docs)).where("n_removed = 0 or n_removed < n_words")
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        texts = texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return texts.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontamination.add_contained_items(docs, jobs.table(spark, data_dir, "benchmark"))
-    return found.where(F.size("contained") == 0).select(*docs.columns)
+    found = decontamination.add_contained_items(packed(docs), jobs.table(spark, data_dir, "benchmark"))
+    return found.where(F.size("contained") == 0).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
