@@ -98,7 +98,7 @@ class _TreeBuilder(HTMLParser):
         el = Element(tag, attributes, parent, self._next(), start)
         el.end = start + len(text)
         parent.children.append(el)
-        if tag not in VOID_TAGS and not text.endswith("/>"):
+        if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
@@ -125,10 +125,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            parent = self.stack[-1]
+        parent = self.stack[-1]
+        if parent.children and isinstance(parent.children[-1], Text):
+            parent.children[-1].value += data  # one text node, though the tokeniser gave pieces
+        elif data:
             parent.children.append(Text(data, parent, self._next()))
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...`` up to its ``>``, as browsers do, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def finish(self) -> Element:
         self.close()
         for open_el in self.stack[1:]:
@@ -229,6 +235,7 @@ def select(context: Element, path: str) -> list:
                     seen.add(order)
                     out.append(value)
             return out
+        walked: set[int] = set()  # elements whose children were looked at for this step
         for node in current:
             if not isinstance(node, Element):
                 continue
@@ -240,7 +247,10 @@ def select(context: Element, path: str) -> list:
                 nxt[node.order] = node
                 continue
             if axis == "//":
+                if node.order in walked:
+                    continue  # inside an element that was walked
                 holders = [node] + [d for d in node.descendants() if isinstance(d, Element)]
+                walked.update(h.order for h in holders)
             else:
                 holders = [node]
             for holder in holders:

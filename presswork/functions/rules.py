@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from presswork.functions.html import Element, outer_html, select, text_of
 
-MAX_RULES = 10_000
-
-
 @dataclass(frozen=True)
 class FieldRule:
     name: str
@@ -57,12 +54,9 @@ class RuleBook:
 
     @classmethod
     def load(cls, site_rules: DataFrame) -> "RuleBook":
-        """Read the rule table once; refuse one too large to be configuration."""
-        rows = site_rules.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"site_rules holds more than {MAX_RULES} rules")
+        """Read the rule table, which is configuration: one row per rule that people wrote."""
         rules = []
-        for r in rows:
+        for r in site_rules.collect():
             fields = [FieldRule(**f.asDict()) for f in (r["fields"] or [])]
             rules.append(SiteRule(r["rule_id"], r["kind"], list(r["hosts"] or []), r["url_contains"], r["time_format"], fields))
         rules.sort(key=lambda x: x.rule_id or "")

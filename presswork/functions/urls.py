@@ -1,14 +1,14 @@
 """URL columns: authority, host, absolute-link test, resolution and equivalence keys.
 
 Everything but relative-link resolution is a built-in expression and stays
-in whole-stage codegen. Resolution follows RFC 3986 through
-``urllib.parse.urljoin`` in an Arrow-batched pandas UDF, and only links
-that are not already absolute take the Python path.
+in whole-stage codegen. Resolution follows RFC 3986 in an
+Arrow-batched pandas UDF, and only links that are not already absolute take
+the Python path.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
+import re
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -23,7 +23,7 @@ SCHEME_RE = r"^[A-Za-z0-9+.\-]+:"
 # Authority: what follows '//' up to the next '/', '?' or '#'.
 AUTHORITY_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
 # Unicode white space at either end of a string.
-EDGE_SPACE_RE = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
 
 
 def strip_unicode(col: Column) -> Column:
@@ -49,15 +49,54 @@ def has_scheme(link: Column) -> Column:
     return link.rlike(SCHEME_RE)
 
 
-@pandas_udf(StringType())
-def _urljoin(base: pd.Series, ref: pd.Series) -> pd.Series:
-    out = []
-    for b, r in zip(base, ref):
-        if r is None or b is None or (isinstance(r, float) and pd.isna(r)):
-            out.append(None)
+# The five parts of a URL; every string matches.
+_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.DOTALL)
+
+
+def _without_dots(path: str) -> str:
+    """The path with its ``.`` and ``..`` segments worked out."""
+    out: list[str] = []
+    segments = path.split("/")
+    for i, segment in enumerate(segments):
+        last = i == len(segments) - 1
+        if segment == "..":
+            if len(out) > 1:
+                out.pop()
+        elif segment != ".":
+            out.append(segment)
+            continue
+        if last:
+            out.append("")
+    return "/".join(out)
+
+
+def join_url(base: str, link: str) -> str:
+    """``link`` resolved against ``base`` by RFC 3986, section 5.2; never raises.
+
+    Empty queries and fragments are kept, and so is text that no URL may hold.
+    """
+    scheme, authority_, path, query, fragment = _PARTS.fullmatch(link).groups()
+    if scheme is None:
+        scheme, base_authority, base_path, base_query, _ = _PARTS.fullmatch(base).groups()
+        if authority_ is None:
+            authority_ = base_authority
+            if not path:
+                path, query = base_path, base_query if query is None else query
+            elif not path.startswith("/"):
+                folder = base_path[: base_path.rfind("/") + 1] or ("/" if authority_ is not None else "")
+                path = _without_dots(folder + path)
+            else:
+                path = _without_dots(path)
         else:
-            out.append(urljoin(b, r))
-    return pd.Series(out, dtype=object)
+            path = _without_dots(path)
+    parts = [(scheme, "", ":"), (authority_, "//", ""), (path, "", ""), (query, "?", ""), (fragment, "#", "")]
+    return "".join(before + part + after for part, before, after in parts if part is not None)
+
+
+@pandas_udf(StringType())
+def _join(base: pd.Series, ref: pd.Series) -> pd.Series:
+    pairs = zip(base, ref, strict=True)
+    return pd.Series([join_url(b, r) if isinstance(b, str) and isinstance(r, str) else None for b, r in pairs], dtype=object)
 
 
 def resolve(base: Column, href: Column) -> Column:
@@ -72,7 +111,7 @@ def resolve(base: Column, href: Column) -> Column:
     return (
         F.when(link.isNull() | (link == ""), F.lit(None).cast("string"))
         .when(has_scheme(link), link)
-        .otherwise(_urljoin(base, link))
+        .otherwise(_join(base, link))
     )
 
 

@@ -145,6 +145,16 @@ def _html_spelling(link: Column) -> Column:
     return F.replace(link, F.lit("&"), F.lit("&amp;"))
 
 
+# An img tag up to the value of its src: whole attributes are stepped over, quoted or not.
+IMG_TO_SRC = r"""((?i:<img)(?:[\s/]+[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)*?[\s/]+(?i:src)\s*=\s*)"""
+
+
+def cover_image(links: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
+    """Mirror URL of the first link that has an object key, else ``''``."""
+    keyed = F.filter(F.coalesce(links, F.array().cast("array<string>")), lambda l: object_key(l).isNotNull())
+    return F.coalesce(mirror_url(object_key(F.get(keyed, 0)), base_url), F.lit(""))
+
+
 def rewrite_image_links(records: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Point every ``<img src>`` that equals a link of ``img`` at its mirror, and pick the cover.
 
@@ -159,12 +169,9 @@ def rewrite_image_links(records: DataFrame, base_url: str = DEFAULT_BASE_URL) ->
 
     def swap(acc: Column, link: Column) -> Column:
         spelled = F.concat(_quote(link), F.lit("|"), _quote(_html_spelling(link)))
-        pattern = F.concat(
-            F.lit("(?i)(<img\\b[^>]*?\\bsrc\\s*=\\s*)([\"'])(?:"), spelled, F.lit(")\\2")
-        )
+        pattern = F.concat(F.lit(IMG_TO_SRC + "(?:([\"'])(?:"), spelled, F.lit(")\\2|(?:"), spelled, F.lit(r")(?=[\s>]))"))
         target = F.concat(F.lit("$1$2"), _replacement(mirror_url(object_key(link), base_url)), F.lit("$2"))
         return F.regexp_replace(acc, pattern, target)
 
     content = F.aggregate(keyed, F.col("content"), swap)
-    cover = F.coalesce(mirror_url(object_key(F.get(keyed, 0)), base_url), F.lit(""))
-    return records.select("*").withColumn("content", content).withColumn("image", cover)
+    return records.select("*").withColumn("content", content).withColumn("image", cover_image(links, base_url))

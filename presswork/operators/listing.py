@@ -144,12 +144,12 @@ def resolve_links(entry_rows: DataFrame) -> DataFrame:
 
 
 def walk_pagination(
-    seeds: DataFrame, snapshot_urls: DataFrame, links: DataFrame, max_depth: int = 1000
+    seeds: DataFrame, snapshot_urls: DataFrame, links: DataFrame, max_depth: int | None = 1000
 ) -> DataFrame:
     """Every page reachable from each seed by next links: ``(section_no, source, block_type, url, depth)``.
 
     A step is followed when its target has a snapshot and the depth stays
-    within ``max_depth``; a page already on the seed's path ends the walk.
+    within ``max_depth`` (None: any depth); a page already on the seed's path ends the walk.
     Each page has at most one next link, so a seed's walk is a path that may
     end in a cycle, and a page's depth is the first time the path reaches it.
 
@@ -165,6 +165,7 @@ def walk_pagination(
     each round is two joins whose inputs are written out, so plans stay
     small.
     """
+    max_depth = 2**31 - 1 if max_depth is None else max_depth
     targets = snapshot_urls.select(F.col("url").alias("dst")).distinct()
     edges = links.where(F.col("next_url").isNotNull()).select(F.col("url").alias("src"), F.col("next_url").alias("dst"))
     jump = cut_lineage(edges.join(targets, "dst", "left_semi"))

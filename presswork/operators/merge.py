@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from presswork.functions.lists import ordered_lists
 from presswork.functions.numbering import number_rows
 from presswork.operators.feed import NATURAL_KEY
+from presswork.operators.images import cover_image
 
 K = NATURAL_KEY
 
@@ -246,8 +247,9 @@ def tag_index(postings: DataFrame, tags: DataFrame) -> DataFrame:
 def archives_after_merge(archives: DataFrame, bodies: DataFrame, plan: MergePlan, run_time: int) -> DataFrame:
     """Every archive row after the merge: stored rows (power widened) and new ones.
 
-    New archives take model_id 1, status 'normal', publishtime ``run_time``
-    and the defaults of a prepared record.
+    New archives take the mirrored first image of the record that creates
+    them as cover, model_id 1, status 'normal', publishtime ``run_time`` and
+    the defaults of a prepared record.
     """
     widened = plan.keys.where(F.col("stored_id").isNotNull()).select(
         F.col("stored_id").alias("id"), F.col("power").alias("_new_power")
@@ -264,7 +266,7 @@ def archives_after_merge(archives: DataFrame, bodies: DataFrame, plan: MergePlan
         F.lit(1).alias("model_id"),
         "title",
         F.lit("").alias("flag"),
-        F.lit("").alias("image"),
+        cover_image(F.col("first.img")).alias("image"),
         F.lit("").alias("keywords"),
         F.lit("").alias("description"),
         "tags",

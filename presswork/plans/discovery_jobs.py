@@ -25,9 +25,13 @@ from presswork.sources.tables import Tables
 
 
 class Crawl:
-    """The shared, lazily built steps of a crawl over one data folder."""
+    """The shared, lazily built steps of a crawl over one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_depth: int = 1000):
+    ``max_depth`` limits how many next links are followed from a section's
+    start; None follows them to their end.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, max_depth: int | None = 1000):
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.max_depth = max_depth

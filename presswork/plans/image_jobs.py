@@ -101,18 +101,12 @@ def mirror_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("assets")
 
 
-def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Image links of current article pages still to fetch: resolved, on allowed hosts, not seen."""
+def image_manifest(spark: SparkSession, data_dir: str, source: str = "campus_news") -> DataFrame:
+    """Image links of current article pages still to fetch: resolved, on allowed hosts, not seen for ``source``."""
     c = Crawl(spark, data_dir)
     refs = im.image_links(c.articles.select("url", "images"), "url", "images")
     checked = ls.allowed_hosts(refs.where(F.col("link").isNotNull()), c.rules).where(F.col("allowed"))
-    sources = c.t.crawl_sections.select("source").distinct()
-    seen = (
-        c.t.seen_urls.where(F.col("kind") == "image")
-        .join(sources, "source", "left_semi")
-        .select(F.col("url").alias("link"))
-        .distinct()
-    )
+    seen = c.t.seen_urls.where((F.col("kind") == "image") & (F.col("source") == source)).select(F.col("url").alias("link")).distinct()
     return (
         checked.join(seen, "link", "left_anti")
         .select(F.col("url").alias("article_url"), F.col("link").alias("image_url"))

@@ -91,7 +91,7 @@ def discover(
 
 def discover_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole discovery run over one data folder; rejects are written beside it."""
-    c = Crawl(spark, data_dir)
+    c = Crawl(spark, data_dir, max_depth=None)
     links, rejects = discover(c, c.t.seen_urls)
     links = cut_lineage(links)
     reject_rows(rejects, "discovery").write.parquet(run_folder(spark, "rejects"))
@@ -229,7 +229,7 @@ def ingest_articles_batch(spark: SparkSession, data_dir: str, run_time: int | No
 
     Returns every archive after the run with ``has_body``.
     """
-    c = Crawl(spark, data_dir)
+    c = Crawl(spark, data_dir, max_depth=None)
     run_time = int(time.time()) if run_time is None else run_time
     store = CmsStore(spark, run_folder(spark, "cms_ingest"), _base_state(c.t))
     ingest_batch(store, 0, c, c.t.channels, c.t.image_blobs, run_time)
@@ -255,7 +255,7 @@ def ingest_run_summary(spark: SparkSession, data_dir: str, run_time: int | None
     count is a global aggregate over a table of the run, so the report costs
     one small job per count and never gathers rows on the Spark driver.
     """
-    c = Crawl(spark, data_dir)
+    c = Crawl(spark, data_dir, max_depth=None)
     run_time = int(time.time()) if run_time is None else run_time
     store = CmsStore(spark, run_folder(spark, "cms_ingest"), _base_state(c.t))
     seen = store.read("seen")
@@ -320,7 +320,7 @@ def ingest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     ``waited_s`` counts seconds from ``fetched_at`` to the latest fetch of
     the crawl, the one value read back to the Spark driver.
     """
-    c = Crawl(spark, data_dir)
+    c = Crawl(spark, data_dir, max_depth=None)
     seen = c.t.seen_urls
     links, _ = discover(c, seen)
     snaps = c.snapshot_ids

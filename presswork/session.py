@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local temporary folder. Lineage is cut by writing
 a Parquet table into the folder the cluster names in
-``spark.checkpoint.dir``; output tables go under ``presswork.output.dir``,
+``spark.checkpoint.dir``; output tables go under ``spark.presswork.output.dir``,
 falling back to Spark's own warehouse folder.
 """
 
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_DIR_CONF = "presswork.output.dir"
+OUTPUT_DIR_CONF = "spark.presswork.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "presswork", **conf: str) -> SparkSession:

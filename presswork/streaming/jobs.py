@@ -38,9 +38,6 @@ from presswork.plans.merge_jobs import merge_batch
 from presswork.sources.store import CmsStore, list_names
 from presswork.sources.tables import SCHEMAS
 
-# Start URLs applied as a literal filter at most; more are joined.
-MAX_LITERAL_STARTS = 10_000
-
 NEW_LINK_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -53,17 +50,11 @@ NEW_LINK_SCHEMA = T.StructType(
 def listing_links(pages: DataFrame, sections: DataFrame, rules: RuleBook) -> DataFrame:
     """``(source, link, fetched_at)`` for every entry link of every usable fetch of a start page.
 
-    Start URLs come from the section configuration. Up to ``MAX_LITERAL_STARTS``
-    of them are applied as a literal ``IN`` filter, which reaches the scan
-    before any page is parsed; a larger section table is applied as a
-    semi-join instead, which Spark broadcasts only if it measures it small.
+    Start URLs come from the section configuration and are applied as a
+    semi-join before any page is parsed.
     """
     start_urls = sections.select(F.col("start_url").alias("url")).distinct()
-    starts = [r["url"] for r in start_urls.limit(MAX_LITERAL_STARTS + 1).collect()]
-    if len(starts) <= MAX_LITERAL_STARTS:
-        fetches = pages.where(pg.usable() & F.col("url").isin(starts))
-    else:
-        fetches = pages.where(pg.usable()).join(start_urls, "url", "left_semi")
+    fetches = pages.where(pg.usable()).join(start_urls, "url", "left_semi")
     parsed = ls.listing_pass(fetches, rules, carry=("fetched_at",))
     rows = ls.resolve_links(
         parsed.select("url", "fetched_at", F.explode("entries").alias("e")).select("url", "fetched_at", "e.href")
@@ -163,7 +154,7 @@ class _LoggedCrawl(Crawl):
     def __init__(
         self, spark: SparkSession, data_dir: str, pages: DataFrame, listings: DataFrame, state: DataFrame
     ):
-        super().__init__(spark, data_dir)
+        super().__init__(spark, data_dir, max_depth=None)
         self._pages = pages
         self._listings = listings
         self._state = state
