@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.operators.images import cover_image
+
 NATURAL_KEY = ["channel_id", "title", "tags", "createtime"]
 TITLE_LIMIT = 200
 
@@ -85,7 +87,7 @@ def split_rejects(feed: DataFrame, channels: DataFrame) -> tuple[DataFrame, Data
 
 
 def to_candidates(valid: DataFrame) -> DataFrame:
-    """Shape valid rows as merge candidates: title cut before keying, null power read as 'all'."""
+    """Shape valid rows as merge candidates: title cut before keying, null power read as 'all', cover ``image`` picked."""
     return valid.select(
         "seq",
         "source",
@@ -98,6 +100,7 @@ def to_candidates(valid: DataFrame) -> DataFrame:
         "author",
         "content",
         "img",
+        cover_image(F.col("img")).alias("image"),
     )
 
 

@@ -61,22 +61,20 @@ def stored_keys(archives: DataFrame, bodies: DataFrame) -> DataFrame:
 def summarize_keys(candidates: DataFrame) -> DataFrame:
     """One row per candidate key with what the merge rules need.
 
-    Columns: the key; ``first`` (struct of the first candidate in write
-    order); ``body`` (struct of the first with content, or null); ``powers``
+    Columns: the key; ``first_order`` (write order of the first candidate);
+    ``body_order`` (that of the first with content, or null); ``powers``
     (array of ``(first write_order, power)`` per distinct power, ascending).
-    Needs a ``write_order`` column.
+    Needs ``write_order`` and ``has_content`` columns. Only keys and numbers
+    are grouped; everything else of a chosen candidate is looked up by its
+    write order.
     """
-    has_content = F.col("content").isNotNull() & (F.col("content") != "")
-    first = F.struct("write_order", "seq", "article_url", "source", "img")
-    body = F.struct("write_order", "seq", "content", "author", "article_url", "source", "img")
     per_power = candidates.groupBy(*K, "power").agg(
         F.min("write_order").alias("p_order"),
-        F.min_by(first, F.col("write_order")).alias("first"),
-        F.min_by(body, F.when(has_content, F.col("write_order"))).alias("body"),
+        F.min(F.when(F.col("has_content"), F.col("write_order"))).alias("b_order"),
     )
     return per_power.groupBy(*K).agg(
-        F.min_by("first", "p_order").alias("first"),
-        F.min_by("body", F.col("body.write_order")).alias("body"),
+        F.min("p_order").alias("first_order"),
+        F.min("b_order").alias("body_order"),
         F.sort_array(F.collect_list(F.struct("p_order", "power"))).alias("powers"),
     )
 
@@ -88,30 +86,28 @@ class MergePlan:
     keys: DataFrame  # one row per touched key, with stored and new ids and final power
     candidates: DataFrame  # the batch's candidates, with write_order
 
-    def new_archives(self) -> DataFrame:
-        return self.keys.where(F.col("stored_id").isNull()).select(
-            *K, F.col("first.seq").alias("seq"), F.col("first.article_url").alias("article_url")
-        )
+    def chosen(self, keys: DataFrame, order: str, *columns: str) -> DataFrame:
+        """``keys`` with ``seq`` and ``columns`` of the candidate that each one's ``order`` column points to.
 
-    def assigned_ids(self) -> DataFrame:
-        return self.keys.where(F.col("stored_id").isNull()).select(F.col("first.seq").alias("seq"), "id")
+        A re-delivered candidate is there several times with one write order;
+        the copies are dropped after the join, in its partitioning.
+        """
+        rows = self.candidates.select("write_order", "seq", *columns)
+        return keys.withColumnRenamed(order, "write_order").join(rows, "write_order").dropDuplicates(["write_order", "id"])
+
+    def new_archives(self) -> DataFrame:
+        """Keys that get a new archive, with what their first candidate gives it."""
+        new = self.keys.where(F.col("stored_id").isNull()).select(*K, "id", "power", "first_order")
+        return self.chosen(new, "first_order", "article_url", "image")
 
     def widened(self) -> DataFrame:
         return self.keys.select(*K, F.col("stored_power").alias("old_power"), "power")
 
     def new_bodies(self) -> DataFrame:
         """Bodies for ids that have none: the first candidate with content."""
-        return self.keys.where(~F.col("stored_has_body") & F.col("body").isNotNull()).select(
-            "id",
-            F.col("body.seq").alias("seq"),
-            F.col("body.write_order").alias("write_order"),
-            F.col("body.content").alias("content"),
-            F.coalesce(F.col("body.author"), F.lit("")).alias("author"),
-            F.col("body.article_url").alias("article_url"),
-            F.col("body.source").alias("source"),
-            F.col("body.img").alias("img"),
-            "tags",
-        )
+        bare = self.keys.where(~F.col("stored_has_body") & F.col("body_order").isNotNull()).select("id", "tags", "body_order")
+        found = self.chosen(bare, "body_order", "content", "author", "article_url", "source", "img")
+        return found.withColumn("author", F.coalesce("author", F.lit("")))
 
     def outcomes(self) -> DataFrame:
         """One audit row per candidate: ``(seq, id, archive_outcome, body_outcome)``.
@@ -125,12 +121,13 @@ class MergePlan:
             "id",
             "stored_id",
             "stored_has_body",
-            F.col("first.write_order").alias("first_order"),
-            F.col("body.write_order").alias("body_order"),
+            "first_order",
+            "body_order",
             "p0",
             "differ_order",
         )
-        c = self.candidates.dropDuplicates(["seq"]).join(keys, K)
+        rows = self.candidates.select(*K, "seq", "write_order", "power", "has_content")
+        c = rows.dropDuplicates(["seq"]).join(keys, K)
         wo = F.col("write_order")
         current = F.when(F.col("differ_order") < wo, F.lit("all")).otherwise(F.col("p0"))
         archive = (
@@ -138,9 +135,8 @@ class MergePlan:
             .when(F.col("power") == current, F.lit("duplicate"))
             .otherwise(F.lit("access_differs"))
         )
-        empty = F.col("content").isNull() | (F.col("content") == "")
         body = (
-            F.when(empty, F.lit("empty"))
+            F.when(~F.col("has_content"), F.lit("empty"))
             .when(F.col("stored_has_body") | (F.col("body_order") < wo), F.lit("exists"))
             .otherwise(F.lit("inserted"))
         )
@@ -158,7 +154,8 @@ def plan_merge(
     New keys get ids after the highest stored id, in write order of their
     creating candidate, without gaps.
     """
-    cands = write_order(candidates, backfill)
+    has_content = F.coalesce(F.col("content") != "", F.lit(False))
+    cands = write_order(candidates, backfill).withColumn("has_content", has_content)
     summary = summarize_keys(cands)
     stored = stored_keys(archives.join(summary.select(*K), K, "left_semi"), bodies)
     keys = summary.join(stored, K, "left").withColumn(
@@ -173,14 +170,9 @@ def plan_merge(
     )
     keys = keys.withColumn(
         "power", F.when(F.col("differ_order").isNotNull(), F.lit("all")).otherwise(F.col("p0"))
-    )
+    ).drop("powers")
     max_id = archives.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
-    new = number_rows(
-        keys.where(F.col("stored_id").isNull()).withColumn("_first_order", F.col("first.write_order")),
-        ["_first_order"],
-        "id",
-        start=max_id + F.lit(1),
-    ).drop("_first_order")
+    new = number_rows(keys.where(F.col("stored_id").isNull()), ["first_order"], "id", start=max_id + F.lit(1))
     old = keys.where(F.col("stored_id").isNotNull()).withColumn("id", F.col("stored_id"))
     return MergePlan(keys=old.unionByName(new), candidates=cands)
 
@@ -243,28 +235,23 @@ def tag_index(postings: DataFrame, tags: DataFrame) -> DataFrame:
     return ordered.join(tags, "tag_id").select("tag_id", "name", "archives", "nums")
 
 
-def archives_after_merge(archives: DataFrame, bodies: DataFrame, plan: MergePlan, run_time: int) -> DataFrame:
-    """Every archive row after the merge: stored rows (power widened) and new ones.
+def changed_archives(archives: DataFrame, plan: MergePlan, run_time: int) -> DataFrame:
+    """The archive rows that a merge adds or changes: new ones, and stored ones whose power widens.
 
-    New archives take model_id 1, status 'normal', publishtime ``run_time``
-    and the defaults of a prepared record.
+    New archives take the cover image of the candidate that creates them,
+    model_id 1, status 'normal', publishtime ``run_time`` and the defaults of
+    a prepared record.
     """
-    widened = plan.keys.where(F.col("stored_id").isNotNull()).select(
-        F.col("stored_id").alias("id"), F.col("power").alias("_new_power")
-    )
-    old = (
-        archives.join(widened, "id", "left")
-        .withColumn("power", F.coalesce(F.col("_new_power"), F.col("power")))
-        .drop("_new_power")
-        .withColumn("is_new", F.lit(False))
-    )
-    new = plan.keys.where(F.col("stored_id").isNull()).select(
+    widened = plan.keys.where(F.col("stored_id").isNotNull() & ~F.col("stored_power").eqNullSafe(F.col("power")))
+    widened = widened.select("id", F.col("power").alias("_new_power"))
+    old = archives.join(widened, "id").withColumn("power", F.col("_new_power")).drop("_new_power")
+    new = plan.new_archives().select(
         "id",
         "channel_id",
         F.lit(1).alias("model_id"),
         "title",
         F.lit("").alias("flag"),
-        F.lit("").alias("image"),
+        "image",
         F.lit("").alias("keywords"),
         F.lit("").alias("description"),
         "tags",
@@ -278,7 +265,6 @@ def archives_after_merge(archives: DataFrame, bodies: DataFrame, plan: MergePlan
         F.lit(run_time).cast("long").alias("publishtime"),
         F.lit("normal").alias("status"),
         "power",
-        F.lit(True).alias("is_new"),
     )
     return old.unionByName(new)
 
@@ -297,18 +283,3 @@ def seen_from_bodies(new_bodies: DataFrame) -> DataFrame:
 def record_seen(seen: DataFrame, new_bodies: DataFrame) -> DataFrame:
     """The seen set without repeats, extended by the URLs of newly stored bodies."""
     return seen.select("source", "kind", "url").unionByName(seen_from_bodies(new_bodies)).distinct()
-
-
-def merge_result(archives_after: DataFrame, bodies: DataFrame, new_bodies: DataFrame) -> DataFrame:
-    """``(id, channel_id, title, tags, createtime, power, has_body, is_new)`` per archive."""
-    with_body = bodies.select("id").unionByName(new_bodies.select("id")).distinct().withColumn("has_body", F.lit(True))
-    return archives_after.join(with_body, "id", "left").select(
-        "id",
-        "channel_id",
-        "title",
-        "tags",
-        "createtime",
-        "power",
-        F.coalesce(F.col("has_body"), F.lit(False)).alias("has_body"),
-        "is_new",
-    )

@@ -63,11 +63,11 @@ def _plan(spark: SparkSession, data_dir: str, backfill: bool = False) -> tuple[T
 
 
 def new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir)[1].new_archives()
+    return _plan(spark, data_dir)[1].new_archives().select(*mg.K, "seq", "article_url")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir)[1].assigned_ids()
+    return _plan(spark, data_dir)[1].new_archives().select("seq", "id")
 
 
 def widen_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +117,13 @@ def merge_deltas(
     bodies = store.read("bodies")
     postings = store.read("tag_postings")
     tags = store.read("tags")
-    valid, rejects = fd.split_rejects(feed, channels)
-    plan = mg.plan_merge(fd.to_candidates(valid), archives, bodies, backfill)
+    _, rejects = fd.split_rejects(feed, channels)
+    plan = mg.plan_merge(fd.merge_candidates(feed, channels, distinct=False), archives, bodies, backfill)
     plan = mg.MergePlan(keys=cut_lineage(plan.keys), candidates=plan.candidates)
     fresh = cut_lineage(plan.new_bodies())
     new_posts, new_tags = mg.merge_tag_postings(postings, tags, fresh)
-    changed = mg.archives_after_merge(archives, bodies, plan, run_time)
-    touched_ids = plan.keys.select("id")
-    archive_delta = (
-        changed.join(touched_ids, "id", "left_semi")
-        .join(archives.select("id", F.col("power").alias("_old")), "id", "left")
-        .where(F.col("_old").isNull() | (F.col("_old") != F.col("power")))
-        .drop("_old", "is_new")
-    )
     return {
-        "archives": archive_delta,
+        "archives": mg.changed_archives(archives, plan, run_time),
         "bodies": mg.bodies_to_store(fresh),
         "tag_postings": new_posts,
         "tags": new_tags,

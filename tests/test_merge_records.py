@@ -42,6 +42,7 @@ def test_one_record_into_empty_state(spark):
     assert [(r["tag_id"], r["name"], list(r["archives"]), r["nums"]) for r in tags] == [(1, "yqfk", [1], 1)]
     archive = store.read("archives").collect()[0]
     assert (archive["model_id"], archive["status"], archive["publishtime"]) == (1, "normal", RUN_TIME)
+    assert archive["image"] == "http://cdn.mirror.test/weappnews/img.url"
     assert not mj.merge_batch(store, 0, feed(spark, RECORDS[:1]), channels(spark), RUN_TIME)
     assert mj.merge_batch(store, 1, feed(spark, RECORDS[:1]), channels(spark), RUN_TIME)
     assert store.read("archives").count() == 1 and store.read("bodies").count() == 1
