@@ -4,9 +4,11 @@ A text is a set of five-word shingles, each weighted by how often it occurs
 in the text (TF) and how few documents hold it (IDF). Improved consistent
 weighted sampling draws one shingle at a time, such that two texts draw the
 same with a probability equal to their weighted Jaccard similarity. Texts
-that agree in a band of draws are compared exactly, each with the leader of
-its band group, so a group of any size costs one comparison a member and
-band. Linked texts form groups.
+that agree in a band of draws, or in two neighbouring bands, share a bucket.
+Each text of a bucket is compared exactly with the bucket's first and last
+text, so a bucket of any size costs two comparisons a member. Buckets of two
+bands hold few texts that are not near-duplicates, which would make poor
+first and last texts. Linked texts form groups.
 """
 
 from __future__ import annotations
@@ -93,12 +95,12 @@ def _gamma() -> np.ndarray:
 
 
 def band_keys(shares: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """One key per band for each text, or 0 for texts without words."""
+    """Keys of each text's buckets: one per band, then one per two neighbouring bands; 0 for texts without words."""
     values, times, bounds = distinct(*shingles(texts))
     full = np.flatnonzero(np.diff(bounds))
     out = np.zeros((len(bounds) - 1, BANDS), np.uint64)
     if not len(full):
-        return out
+        return np.hstack([out, out])
     log_weight = np.log(times * weights(shares, values)).astype(np.float32)
     first, size = bounds[full], np.diff(bounds)[full]
     gamma, low = _gamma(), np.uint64(0xFFFF)
@@ -114,7 +116,8 @@ def band_keys(shares: np.ndarray, texts: pa.Array) -> np.ndarray:
         drawn = mix(values[best].astype(np.uint64) << np.uint64(16) ^ (step[best].astype(np.int64) & 0xFFFF).astype(np.uint64), draw)
         band = draw // DRAWS_PER_BAND
         out[full, band] = mix(out[full, band] * np.uint64(3) + drawn, band + 1)
-    return out
+    both = np.where(out > 0, mix(out * np.uint64(3) + np.roll(out, 1, axis=1)), np.uint64(0))
+    return np.hstack([out, both])
 
 
 def similarity(shares: np.ndarray, a: np.ndarray, b: np.ndarray) -> float:
@@ -139,8 +142,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     @F.arrow_udf("array<long>")
     def keys(text: pa.Array) -> pa.Array:
         parts = small_batches(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), most=1 << 18)
-        rows = np.concatenate([band_keys(shared.value, b.column(0)) for b in parts] or [np.zeros((0, BANDS), np.uint64)])
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(rows.view(np.int64).ravel()))
+        rows = np.concatenate([band_keys(shared.value, b.column(0)) for b in parts] or [np.zeros((0, 2 * BANDS), np.uint64)])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 2 * BANDS), pa.array(rows.view(np.int64).ravel()))
 
     @F.arrow_udf("binary")
     def shingle_list(text: pa.Array) -> pa.Array:
@@ -158,9 +161,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = texts.select("version", F.posexplode(keys(F.col("text"))).alias("band", "key")).where("key != 0").distinct()
     bands = cut_lineage(bands)
     order = F.struct(F.xxhash64("version", "band").alias("order"), "version")
-    leaders = bands.groupBy("band", "key").agg(F.min(order)["version"].alias("leader"), F.max(order)["version"].alias("last")).where("leader != last")
-    pairs = bands.join(leaders, ["band", "key"]).where("version != leader")
-    pairs = cut_lineage(pairs.select(F.least("version", "leader").alias("a"), F.greatest("version", "leader").alias("b")).distinct())
+    buckets = bands.groupBy("band", "key").agg(F.min(order)["version"].alias("first"), F.max(order)["version"].alias("last")).where("first != last")
+    pairs = bands.join(buckets, ["band", "key"]).select("version", F.explode(F.array("first", "last")).alias("other")).where("version != other")
+    pairs = cut_lineage(pairs.select(F.least("version", "other").alias("a"), F.greatest("version", "other").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("version")).distinct()
     lists = texts.join(ends, "version", "left_semi").dropDuplicates(["version"]).select("version", shingle_list(F.col("text")).alias("list"))
     for end in ("a", "b"):
