@@ -60,8 +60,8 @@ def crawl_source(t: Tables) -> str:
     return row["source"] if row else "default"
 
 
-def mirror_deltas(store: CmsStore, blobs: DataFrame, source: str) -> dict[str, DataFrame]:
-    """The assets, seen image URLs and rejects one batch of fetched images adds to ``store``.
+def mirror_deltas(store: CmsStore, blobs: DataFrame) -> dict[str, DataFrame]:
+    """The assets, seen image URLs (still without ``source``) and rejects one batch of fetched images adds to ``store``.
 
     Image URLs already seen (kind ``image``, any source) are skipped. Every
     candidate URL is marked seen: its bytes were stored, or its key already
@@ -72,7 +72,7 @@ def mirror_deltas(store: CmsStore, blobs: DataFrame, source: str) -> dict[str, D
     candidates = cut_lineage(im.asset_candidates(todo))
     stored = store.read("assets")
     fresh = im.new_assets(candidates, stored)
-    seen_delta = candidates.select(F.lit(source).alias("source"), F.lit("image").alias("kind"), F.col("image_url").alias("url"))
+    seen_delta = candidates.select(F.lit("image").alias("kind"), F.col("image_url").alias("url"))
     rejects = image_rejects(todo).select(F.col("url"), F.lit("image").alias("stage"), "reason", "ref")
     return {"assets": fresh, "seen": seen_delta, "rejects": rejects}
 
@@ -81,7 +81,9 @@ def mirror_batch(store: CmsStore, batch_id: int, blobs: DataFrame, source: str)
     """Mirror one batch of fetched images into ``store``; False when the batch was already committed."""
     if batch_id in store.committed():
         return False
-    return store.commit(batch_id, mirror_deltas(store, blobs, source))
+    deltas = mirror_deltas(store, blobs)
+    deltas["seen"] = deltas["seen"].withColumn("source", F.lit(source))
+    return store.commit(batch_id, deltas)
 
 
 def store_assets(spark: SparkSession, data_dir: str) -> DataFrame:

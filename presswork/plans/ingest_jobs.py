@@ -17,8 +17,9 @@ assets and rejects become visible together or not at all.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.dates import parse_epoch
@@ -89,10 +90,10 @@ def discover(
     return links, offsite.unionByName(unrouted)
 
 
-def discover_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_new_links(spark: SparkSession, data_dir: str, cutoff: bool = True) -> DataFrame:
     """The whole discovery run over one data folder; rejects are written beside it."""
     c = Crawl(spark, data_dir, max_depth=None)
-    links, rejects = discover(c, c.t.seen_urls)
+    links, rejects = discover(c, c.t.seen_urls, cutoff)
     links = cut_lineage(links)
     reject_rows(rejects, "discovery").write.parquet(run_folder(spark, "rejects"))
     return links
@@ -164,15 +165,20 @@ def ingest_batch(
     run_time: int,
     cutoff: bool = True,
     cutoff_seen: DataFrame | None = None,
+    backfill: bool = False,
+    hooks: dict[str, Callable[[Column], Column]] | None = None,
 ) -> bool:
     """One incremental run of a crawl into ``store``, committed as batch ``batch_id``.
 
-    The seen set is read from the store at the start of the run. Returns
+    The seen set is read from the store at the start of the run.
+    ``backfill`` writes the last entry found first, as suits a first load,
+    where the newest articles are found first and should get the highest ids.
+    ``hooks`` change columns of the records before they are merged. Returns
     False when the batch was already committed.
     """
     if batch_id in store.committed():
         return False
-    deltas, _, _ = ingest_deltas(store, c, channels, blobs, run_time, cutoff, cutoff_seen)
+    deltas, _, _ = ingest_deltas(store, c, channels, blobs, run_time, cutoff, cutoff_seen, backfill, hooks)
     return store.commit(batch_id, deltas)
 
 
@@ -184,6 +190,8 @@ def ingest_deltas(
     run_time: int,
     cutoff: bool = True,
     cutoff_seen: DataFrame | None = None,
+    backfill: bool = False,
+    hooks: dict[str, Callable[[Column], Column]] | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """What one incremental run adds to ``store``, not yet committed.
 
@@ -194,8 +202,8 @@ def ingest_deltas(
     seen = store.read("seen")
     links, discovery_rejects = discover(c, seen, cutoff, cutoff_seen)
     links = cut_lineage(links)
-    records = cut_lineage(crawled_records(c, links))
-    merged = merge_deltas(store, records, channels, run_time)
+    records = cut_lineage(ar.apply_field_hooks(crawled_records(c, links), hooks))
+    merged = merge_deltas(store, records, channels, run_time, backfill)
     fresh = merged.pop("_new_bodies")
     requested = records.select("url", "link", "article_url", "source").join(
         fresh.select("article_url").distinct(), "article_url", "left_semi"
@@ -205,12 +213,17 @@ def ingest_deltas(
     seen_requested = requested.select(
         "source", F.lit("article").alias("kind"), F.explode(F.array_distinct(F.array("url", "link"))).alias("url")
     )
-    refs = im.image_links(records.select("url", "img"), "url", "img").where(F.col("link").isNotNull())
-    wanted = ls.allowed_hosts(refs, c.rules).where(F.col("allowed")).select(F.col("link").alias("image_url")).distinct()
-    images = mirror_deltas(store, blobs.join(wanted, "image_url", "left_semi"), _source_of(c))
+    refs = im.image_links(records.select("source", "url", "img"), "url", "img").where(F.col("link").isNotNull())
+    allowed = ls.allowed_hosts(refs, c.rules).where(F.col("allowed"))
+    image_links = cut_lineage(allowed.select("source", F.col("link").alias("image_url")).distinct())
+    # Bytes may arrive after their article, so links of earlier runs are looked up again.
+    wanted = store.read("image_links").unionByName(image_links)
+    images = mirror_deltas(store, blobs.join(wanted, "image_url", "left_semi"))
+    seen_images = images["seen"].join(wanted.select("source", F.col("image_url").alias("url")), "url")
     deltas = dict(merged)
-    deltas["seen"] = merged["seen"].unionByName(seen_requested).unionByName(images["seen"]).distinct()
+    deltas["seen"] = merged["seen"].unionByName(seen_requested).unionByName(seen_images).distinct()
     deltas["assets"] = images["assets"]
+    deltas["image_links"] = image_links
     deltas["rejects"] = (
         merged["rejects"]
         .unionByName(reject_rows(discovery_rejects, "discovery"))
@@ -219,24 +232,26 @@ def ingest_deltas(
     return deltas, links, records
 
 
-def _source_of(c: Crawl) -> str:
-    row = c.t.crawl_sections.orderBy("section_no").select("source").first()
-    return row["source"] if row else "default"
-
-
-def ingest_articles_batch(spark: SparkSession, data_dir: str, run_time: int | None = None) -> DataFrame:
+def ingest_articles_batch(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: int | None = None,
+    cutoff: bool = True,
+    backfill: bool = False,
+    hooks: dict[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
     """The whole incremental run over one data folder, on top of its stored CMS state.
 
-    Returns every archive after the run with ``has_body``.
+    Returns every archive after the run with ``has_body``. See
+    ``ingest_batch`` for the options.
     """
     c = Crawl(spark, data_dir, max_depth=None)
     run_time = int(time.time()) if run_time is None else run_time
     store = CmsStore(spark, run_folder(spark, "cms_ingest"), _base_state(c.t))
-    ingest_batch(store, 0, c, c.t.channels, c.t.image_blobs, run_time)
+    ingest_batch(store, 0, c, c.t.channels, c.t.image_blobs, run_time, cutoff, backfill=backfill, hooks=hooks)
     return store_result(store)
 
 
-
 def _count(df: DataFrame, step_no: int, step: str, where=None) -> DataFrame:
     rows = df if where is None else df.where(where)
     return rows.agg(F.count(F.lit(1)).alias("n")).select(

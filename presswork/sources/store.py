@@ -7,9 +7,8 @@ batch that dies half-way is invisible, and re-running it overwrites its own
 folders. A batch id that already has a marker is skipped, which makes a
 replayed micro-batch a no-op.
 
-``bodies``, ``tag_postings``, ``tags``, ``seen``, ``rejects`` and the
-mirrored image ``assets`` only grow
-and are read as base plus deltas. ``archives`` rows can change (a widened
+``bodies``, ``tag_postings``, ``tags``, ``seen``, ``rejects``, the mirrored
+image ``assets`` and the ``image_links`` of ingested articles only grow and are read as base plus deltas. ``archives`` rows can change (a widened
 access level), so a delta row replaces the row of the same id from an
 earlier batch when read.
 """
@@ -39,6 +38,9 @@ ASSET_SCHEMA = T.StructType(
     ]
 )
 
+#: Image links of ingested articles, whose bytes may be fetched only later.
+IMAGE_LINK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("image_url", T.StringType())])
+
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "archives": SCHEMAS["cms_archives"],
     "bodies": SCHEMAS["cms_bodies"],
@@ -47,6 +49,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "seen": SCHEMAS["seen_urls"],
     "rejects": REJECT_SCHEMA,
     "assets": ASSET_SCHEMA,
+    "image_links": IMAGE_LINK_SCHEMA,
 }
 
 
