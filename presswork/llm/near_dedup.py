@@ -165,7 +165,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = bands.join(buckets, ["band", "key"]).select("version", F.explode(F.array("first", "last")).alias("other")).where("version != other")
     pairs = cut_lineage(pairs.select(F.least("version", "other").alias("a"), F.greatest("version", "other").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("version")).distinct()
-    lists = texts.join(ends, "version", "left_semi").dropDuplicates(["version"]).select("version", shingle_list(F.col("text")).alias("list"))
+    # The versions to compare grow with the corpus, so they are never broadcast.
+    lists = texts.join(ends.hint("merge"), "version", "left_semi").dropDuplicates(["version"]).select("version", shingle_list(F.col("text")).alias("list"))
     for end in ("a", "b"):
         pairs = pairs.join(lists.select(F.col("version").alias(end), F.col("list").alias(f"list_{end}")), end)
     return connected_components(pairs.where(similar(F.col("list_a"), F.col("list_b"))).select("a", "b")).withColumnRenamed("node", "version")
