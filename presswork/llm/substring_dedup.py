@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from presswork.llm.words import hash_words, small_batches, text_bytes, windows
 
 #: Bytes of text whose windows share a bucket; a bucket is sorted in the memory of one task.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 6 << 20
 FOUND = "id long, version long, starts array<int>"
 
 
