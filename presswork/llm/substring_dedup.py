@@ -6,24 +6,44 @@ earliest occurrence are repeats. Repeated windows of a document merge into
 the longest possible intervals, which are cut from its text.
 
 A window travels as a few bytes: tasks pack the windows of one bucket into
-one row, and drop those that repeat within the task's own batch, so a
-passage that many documents share is sent once per batch.
+one row. Of those that repeat within a task's own batch only the first keeps
+its hash, so a passage that many documents share is compared once per batch.
+Repeats then travel to the group of their document, packed the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.llm.words import hash_words, small_batches, text_bytes, windows
+from presswork.llm.words import hash_words, mix, small_batches, text_bytes, windows
 
 #: Bytes of text whose windows share a bucket; a bucket is sorted in the memory of one task.
 BUCKET_BYTES = 6 << 20
-FOUND = "id long, version long, starts array<int>"
+#: Bytes of a text's hash that tell apart documents with one id.
+VERSION_BYTES = 6
+PACKED = "bucket int, hashes binary, steps binary, starts binary, ids binary, versions binary"
+PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("hashes", "steps", "starts", "ids", "versions"))])
+#: The words to cut from a document: from each of ``begins`` up to the one before the same place of ``ends``.
+INTERVALS = "id long, version long, begins array<int>, ends array<int>"
+
+
+class Windows(NamedTuple):
+    """Windows of words: the row of each window's document, and its first word there. ``ids`` and ``versions`` are those of the rows."""
+
+    ids: np.ndarray
+    versions: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """Numbers in the order of document and first word."""
+        return _ranks(self.ids, self.versions)[self.rows] << 32 | self.starts
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
@@ -59,76 +79,89 @@ def _ranks(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
     return out
 
 
-def _found(ids: np.ndarray, versions: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Rows of FOUND from windows sorted by document row."""
-    used, at = np.unique(rows, return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(rows)).astype(np.int32)), pa.array(starts.astype(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(versions[used]), lists], names=["id", "version", "starts"])
+def _pack_windows(found: Windows, keys: np.ndarray, count: int, hashes: np.ndarray | None = None) -> list[dict]:
+    """One row of PACKED for each of ``count`` keys that has windows; those without hashes are known repeats."""
+    order = np.argsort(keys, kind="stable")
+    ends = np.searchsorted(keys[order], np.arange(count + 1))
+    out = []
+    for k in np.flatnonzero(np.diff(ends)):
+        own = order[ends[k] : ends[k + 1]]
+        used, local = np.unique(found.rows[own], return_inverse=True)
+        packed = {"steps": _pack(np.diff(local, prepend=0), 4), "starts": _pack(found.starts[own], 4)}
+        packed |= {"ids": _pack(np.diff(found.ids[used], prepend=0), 8), "versions": _pack(found.versions[used], VERSION_BYTES)}
+        out.append({"bucket": int(k), "hashes": None if hashes is None else _pack(hashes[own] >> np.uint64(8), 7)} | packed)
+    return out
+
+
+def _unpack_windows(parts: list[dict]) -> Windows:
+    ids = np.concatenate([np.cumsum(_unpack(p["ids"], 8)).view(np.int64) for p in parts])
+    versions = np.concatenate([_unpack(p["versions"], VERSION_BYTES).view(np.int64) for p in parts])
+    shift = np.cumsum([0, *(len(p["ids"]) // 8 for p in parts)])
+    rows = np.concatenate([np.cumsum(_unpack(p["steps"], 4).astype(np.int64)) + s for p, s in zip(parts, shift, strict=False)])
+    return Windows(ids, versions, rows, np.concatenate([_unpack(p["starts"], 4).astype(np.int64) for p in parts]))
 
 
 def _deal(buckets: int, size: int):
+    """Pack the windows of texts by bucket."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
             words = hash_words(batch.column("text"))
             at, hashes = windows(words, size)
             rows = np.searchsorted(words.bounds, at, side="right") - 1
-            starts = at - words.bounds[rows]
-            again = _repeats(hashes, _ranks(ids, versions)[rows] << 32 | starts)
-            out = []
-            if again.any():
-                own = _found(ids, versions, rows[again], starts[again])
-                out = [{"bucket": int(k % buckets), "found": f} for k, f in enumerate(own.to_pylist(), int(versions[0]) & 0xFFFF)]
-            rows, starts, hashes = rows[~again], starts[~again], hashes[~again]
-            bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
-            order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for k in np.flatnonzero(np.diff(ends)):
-                own = order[ends[k] : ends[k + 1]]
-                used, local = np.unique(rows[own], return_inverse=True)
-                step = np.diff(local, prepend=0)
-                out.append({"bucket": int(k), "hashes": _pack(hashes[own] >> np.uint64(8), 7), "steps": _pack(step, 4), "starts": _pack(starts[own], 4), "ids": ids[used].tobytes(), "versions": versions[used].tobytes()})
-            yield pa.RecordBatch.from_pylist(out, _DEALT)
+            found = Windows(ids, versions, rows, at - words.bounds[rows])
+            keys = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+            again = _repeats(hashes, found.places())
+            first, later = (Windows(ids, versions, found.rows[m], found.starts[m]) for m in (~again, again))
+            out = _pack_windows(first, keys[~again], buckets, hashes[~again]) + _pack_windows(later, keys[again], buckets)
+            yield pa.RecordBatch.from_pylist(out, PACKED_SCHEMA)
 
     return deal
 
 
-_DEALT = pa.schema(
-    [("bucket", pa.int32()), ("hashes", pa.binary()), ("steps", pa.binary()), ("starts", pa.binary()), ("ids", pa.binary()), ("versions", pa.binary())]
-    + [("found", pa.struct([("id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int32()))]))]
-)
-_DEALT_DDL = "bucket int, hashes binary, steps binary, starts binary, ids binary, versions binary, found struct<id: long, version: long, starts: array<int>>"
+def _meet(groups: int):
+    """Find the repeats among all windows of a bucket, and pack them by group of documents."""
 
+    def meet(bucket: pa.Table) -> pa.Table:
+        parts = sorted(bucket.to_pylist(), key=lambda p: p["hashes"] is None)
+        found = _unpack_windows(parts)
+        hashes = np.concatenate([_unpack(p["hashes"] or b"", 7) for p in parts])
+        again = np.ones(len(found.rows), bool)
+        again[: len(hashes)] = _repeats(hashes, found.places()[: len(hashes)])
+        found = found._replace(rows=found.rows[again], starts=found.starts[again])
+        keys = mix(found.ids.view(np.uint64) ^ found.versions.view(np.uint64)) % np.uint64(groups)
+        return pa.Table.from_pylist(_pack_windows(found, keys[found.rows], groups), PACKED_SCHEMA)
 
-def _meet(bucket: pa.Table) -> pa.Table:
-    """Repeats among all windows of a bucket, with those that tasks had found before."""
-    known = [r for r in bucket.column("found").to_pylist() if r]
-    out = pa.Table.from_pylist(known, pa.schema(list(_DEALT.field("found").type)))
-    parts = [r for r in bucket.drop_columns(["found"]).to_pylist() if r["hashes"] is not None]
-    if not parts:
-        return out
-    ids, versions = (np.concatenate([np.frombuffer(p[c], np.int64) for p in parts]) for c in ("ids", "versions"))
-    shift = np.cumsum([0, *(len(p["ids"]) // 8 for p in parts)])
-    rows = np.concatenate([np.cumsum(_unpack(p["steps"], 4).astype(np.int64)) + s for p, s in zip(parts, shift, strict=False)])
-    starts = np.concatenate([_unpack(p["starts"], 4).astype(np.int64) for p in parts])
-    hashes = np.concatenate([_unpack(p["hashes"], 7) for p in parts])
-    again = _repeats(hashes, _ranks(ids, versions)[rows] << 32 | starts)
-    return pa.concat_tables([out, pa.Table.from_batches([_found(ids, versions, rows[again], starts[again])])])
-
-
-def _cut(text: bytes, bounds: tuple[np.ndarray, np.ndarray], starts: np.ndarray, size: int) -> tuple[bytes, int]:
-    """Text without the words that the windows cover, and how many words those are."""
-    first, last = bounds
-    change = np.zeros(len(first) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + size, -1)
-    covered = np.cumsum(change[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]])))
+    return meet
+
+
+def _merge(size: int):
+    """Merge repeated windows that overlap or touch into intervals, one row per document."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        found = _unpack_windows(group.to_pylist())
+        places = found.places()
+        order = np.argsort(places)
+        rows, starts, documents = found.rows[order], found.starts[order], places[order] >> 32
+        other = np.diff(documents, prepend=-1) != 0
+        begins = np.flatnonzero(other | (np.diff(starts, prepend=0) > size))
+        ends = np.append(begins[1:], len(starts)) - 1
+        firsts = np.flatnonzero(other)
+        bounds = pa.array(np.append(np.searchsorted(begins, firsts), len(begins)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(v.astype(np.int32))) for v in (starts[begins], starts[ends] + size)]
+        return pa.table([pa.array(found.ids[rows[firsts]]), pa.array(found.versions[rows[firsts]]), *lists], names=["id", "version", "begins", "ends"])
+
+    return merge
+
+
+def _cut(text: bytes, first: np.ndarray, begins: np.ndarray, ends: np.ndarray, stop: int) -> bytes:
+    """Text without the words of the intervals; ``first`` has where each word starts, ``stop`` where the last one ends."""
     kept, at = [], 0
-    for a, b in zip(edges[::2], edges[1::2], strict=True):
+    for a, b in zip(begins, ends, strict=True):
         kept.append(text[at : first[a]])
-        at = first[b] if b < len(first) else last[-1]
-    return b"".join([*kept, text[at:]]), int(covered.sum())
+        at = first[b] if b < len(first) else stop
+    return b"".join([*kept, text[at:]])
 
 
 def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
@@ -142,26 +175,28 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     of these names; a null text stays null with no words. Two different windows are taken for equal with a
     chance of 1 in 2**61 or less.
     """
-    keyed = documents.select(F.struct("*").alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.xxhash64("text").alias("_version"))
+    others = [F.col(c) for c in documents.columns if c not in ("text", "n_words", "n_removed")]
+    keyed = documents.select(F.struct(F.lit(0), *others).alias("row"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.shiftrightunsigned(F.xxhash64("text"), 64 - 8 * VERSION_BYTES).alias("_version"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text").mapInArrow(_deal(1 + total // BUCKET_BYTES, size), _DEALT_DDL)
-    found = dealt.groupBy("bucket").applyInArrow(_meet, FOUND)
-    starts = found.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    buckets = 1 + total // BUCKET_BYTES
+    dealt = keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text").mapInArrow(_deal(buckets, size), PACKED)
+    found = dealt.groupBy("bucket").applyInArrow(_meet(buckets), PACKED).groupBy("bucket").applyInArrow(_merge(size), INTERVALS)
+    found = found.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.struct("begins", "ends").alias("_repeats"))
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         out = []
-        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts, starts], names=["text", "starts"])]), most=1 << 20):
+        for batch in small_batches(iter([pa.RecordBatch.from_arrays([texts, repeats], names=["text", "repeats"])]), most=1 << 20):
             words, (data, ends) = hash_words(batch.column(0)), text_bytes(batch.column(0))
-            for i, windows_found in enumerate(batch.column(1)):
+            for i, found in enumerate(batch.column(1)):
                 own, text, removed = slice(words.bounds[i], words.bounds[i + 1]), batch.column(0)[i].as_py(), 0
-                if windows_found.is_valid:
-                    place = words.starts[own] - ends[i], words.stops[own] - ends[i]
-                    kept, removed = _cut(data[ends[i] : ends[i + 1]].tobytes(), place, windows_found.values.to_numpy(), size)
-                    text = kept.decode()
+                if found.is_valid:
+                    intervals = [found[c].values.to_numpy() for c in ("begins", "ends")]
+                    text = _cut(data[ends[i] : ends[i + 1]].tobytes(), words.starts[own] - ends[i], *intervals, words.stops[own][-1] - ends[i]).decode()
+                    removed = int((intervals[1] - intervals[0]).sum())
                 out.append({"text": text, "n_words": own.stop - own.start, "n_removed": removed})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    joined = keyed.join(starts, ["_id", "_version"], "left").withColumn("_cut", cut(F.col("text"), F.col("_starts")))
+    joined = keyed.join(found, ["_id", "_version"], "left").withColumn("_cut", cut(F.col("text"), F.col("_repeats")))
     kept = [F.col("_cut" if c == "text" else "row")[c].alias(c) for c in documents.columns if c not in ("n_words", "n_removed")]
     return joined.select(*kept, "_cut.n_words", "_cut.n_removed")
