@@ -15,14 +15,23 @@ from presswork.session import cut_lineage
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Documents with all their columns in ``row``, so that no name clashes with one that an operator adds."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    """Documents with all but their id and text in ``row``, so that no name clashes with one that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0), *others(docs)).alias("row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Packed documents with the columns of ``docs`` again."""
+    return rows.select(*[F.col("row")[c].alias(c) if c in others(docs) else c for c in docs.columns])
+
+
+def others(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("doc_id", "text")]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose chance of good quality, learned from the labels, is under 0.3."""
     machine = quality.train(docs, jobs.table(spark, data_dir, "labels"))
-    return quality.add_quality(packed(docs), machine).where(F.col("score") >= jobs.GOOD_QUALITY).select("row.*")
+    return unpacked(quality.add_quality(packed(docs), machine).where(F.col("score") >= jobs.GOOD_QUALITY), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,23 +42,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that appear earlier in the corpus; drop documents of which nothing is left."""
     cut = substring_dedup.remove_repeats(packed(docs)).where("n_removed = 0 or n_removed < n_words")
-    new = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    kept = unpacked(cut, docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     found = decontamination.add_contained_items(packed(docs), jobs.table(spark, data_dir, "benchmark"))
-    return found.where(F.size("contained") == 0).select("row.*")
+    return unpacked(found.where(F.size("contained") == 0), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
-    encode, decode = byte_bpe.codec(spark, jobs.tokenizer_path("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "text", encode(F.col("text")).alias("ids"))
-    exact = decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
+    _, _, encode_and_decode = byte_bpe.codec(spark, jobs.tokenizer_path("byte_bpe_50k.tiktoken"))
+    encoded = docs.select("doc_id", "text", encode_and_decode(F.col("text")).alias("tokens")).select("doc_id", "text", "tokens.*")
+    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("decodes"))
 
 

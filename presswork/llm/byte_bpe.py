@@ -30,7 +30,7 @@ class Vocabulary:
     def __init__(self, rank_file: bytes):
         rows = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array(map({rank: token for token, rank in self.ranks.items()}.get, range(max(self.ranks.values()) + 1)), pa.large_binary())
         self.longest = max(map(len, self.ranks))
         self.parts = lru_cache(maxsize=None)(self._parts)
         self.adjacent = lru_cache(maxsize=1 << 18)(self._adjacent)
@@ -168,11 +168,12 @@ _WORKER: dict[str, PieceIds] = {}
 
 
 def codec(spark: SparkSession, rank_file: str):
-    """Two column functions: text to token ids, and token ids to bytes.
+    """Three column functions: text to token ids, token ids to bytes, and text to both.
 
-    Null texts encode as no tokens, null ids decode as no bytes. No special
-    tokens are made or read. The rank file, as large as the vocabulary, is
-    broadcast.
+    The third gives a struct of ``ids`` and ``decoded``, made from these ids;
+    it saves sending them to the decoder. Null texts encode as no tokens, null
+    ids decode as no bytes. No special tokens are made or read. The rank file,
+    as large as the vocabulary, is broadcast.
     """
     with open(rank_file, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
@@ -182,15 +183,28 @@ def codec(spark: SparkSession, rank_file: str):
             _WORKER[rank_file] = PieceIds(Vocabulary(shared.value))
         return _WORKER[rank_file]
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def to_ids(texts: pa.Array) -> pa.Array:
         rows = [pieces().encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
+    def to_bytes(ids: pa.Array) -> pa.Array:
+        _, ends, data = pieces().vocabulary.tokens.take(ids.flatten()).buffers()
+        rows = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        bounds = np.frombuffer(ends, np.int64)[rows] if len(ends) else rows
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data]).cast(pa.binary())
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return to_ids(texts)
+
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = pieces().vocabulary.tokens.__getitem__
-        return pa.array([b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids], pa.binary())
+        return to_bytes(ids)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["ids", "decoded"])
 
-    return encode, decode
+    return encode, decode, encode_and_decode

@@ -36,9 +36,8 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as byte-level BPE tokens, decode them again, and give digests of both."""
-    encode, decode = byte_bpe.codec(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
-    docs = table(spark, data_dir, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    docs = docs.select("doc_id", "ids", decode(F.col("ids")).alias("decoded"))
+    _, _, encode_and_decode = byte_bpe.codec(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    docs = table(spark, data_dir, "documents").select("doc_id", encode_and_decode(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

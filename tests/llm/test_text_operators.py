@@ -45,14 +45,15 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
     import tiktoken
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
-    encode, decode = byte_bpe.codec(spark, path)
-    rows = docs(spark, ODD_TEXTS).select("text", encode(F.col("text")).alias("ids")).withColumn("back", decode(F.col("ids"))).collect()
+    encode, decode, encode_and_decode = byte_bpe.codec(spark, path)
+    rows = docs(spark, ODD_TEXTS).select("text", encode(F.col("text")).alias("ids")).withColumn("back", decode(F.col("ids"))).withColumn("both", encode_and_decode(F.col("text"))).collect()
     with open(path, "rb") as f:
         vocabulary = byte_bpe.Vocabulary(f.read())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     for r in rows:
         assert r.ids == library.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
 
 
 @needs_tokenizers
