@@ -25,6 +25,8 @@ from presswork.llm.words import hash_words, mix, small_batches, text_bytes, wind
 
 #: Bytes of text whose windows share a bucket; a bucket is sorted in the memory of one task.
 BUCKET_BYTES = 6 << 20
+#: Bytes of text whose windows a task packs at a time, which takes about thirty times their memory.
+BATCH_BYTES = 3 << 20
 #: Bytes of a text's hash that tell apart documents with one id.
 VERSION_BYTES = 6
 PACKED = "bucket int, hashes binary, steps binary, starts binary, ids binary, versions binary"
@@ -101,21 +103,30 @@ def _unpack_windows(parts: list[dict]) -> Windows:
     return Windows(ids, versions, rows, np.concatenate([_unpack(p["starts"], 4).astype(np.int64) for p in parts]))
 
 
+def _read_windows(batch: pa.RecordBatch, size: int) -> tuple[Windows, np.ndarray]:
+    """All windows of a batch of texts, with their hashes."""
+    ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
+    words = hash_words(batch.column("text"))
+    at, hashes = windows(words, size)
+    rows = np.searchsorted(words.bounds, at, side="right") - 1
+    return Windows(ids, versions, rows, at - words.bounds[rows]), hashes
+
+
 def _deal(buckets: int, size: int):
     """Pack the windows of texts by bucket."""
 
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, hashes = _read_windows(batch, size)
+        again = _repeats(hashes, found.places())
+        out = []
+        for own in (~again, again):
+            part, own_hashes = found._replace(rows=found.rows[own], starts=found.starts[own]), hashes[own]
+            keys = (own_hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+            out += _pack_windows(part, keys, buckets, None if own is again else own_hashes)
+        return pa.RecordBatch.from_pylist(out, PACKED_SCHEMA)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
-            words = hash_words(batch.column("text"))
-            at, hashes = windows(words, size)
-            rows = np.searchsorted(words.bounds, at, side="right") - 1
-            found = Windows(ids, versions, rows, at - words.bounds[rows])
-            keys = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
-            again = _repeats(hashes, found.places())
-            first, later = (Windows(ids, versions, found.rows[m], found.starts[m]) for m in (~again, again))
-            out = _pack_windows(first, keys[~again], buckets, hashes[~again]) + _pack_windows(later, keys[again], buckets)
-            yield pa.RecordBatch.from_pylist(out, PACKED_SCHEMA)
+        return map(pack, small_batches(batches, most=BATCH_BYTES))
 
     return deal
 
