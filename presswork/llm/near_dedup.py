@@ -5,10 +5,14 @@ in the text (TF) and how few documents hold it (IDF). Improved consistent
 weighted sampling draws one shingle at a time, such that two texts draw the
 same with a probability equal to their weighted Jaccard similarity. Texts
 that agree in a band of draws, or in two neighbouring bands, share a bucket.
-Each text of a bucket is compared exactly with the bucket's first and last
-text, so a bucket of any size costs two comparisons a member. Buckets of two
-bands hold few texts that are not near-duplicates, which would make poor
-first and last texts. Linked texts form groups.
+Linked texts form groups.
+
+All texts that share a bucket are compared exactly, in two steps. First each
+is compared with the bucket's first and last text, which joins most groups.
+Buckets of two bands help here, as they hold few texts that are not
+near-duplicates. Buckets whose texts are then still in several groups are
+compared in full, in tiles: a task takes two tiles of a bucket and returns
+only which of their texts are connected.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ SHINGLE, BANDS, DRAWS_PER_BAND = 5, 10, 2
 CELLS, CELL_ROWS = 1 << 16, 2
 #: Added to a shingle's share of documents. It keeps weights within a factor of two, so that what a large group of copies shares still counts.
 SMOOTHING = 1.0
+#: Texts and bytes of text in a tile of a large bucket; a task compares two tiles.
+TILE, TILE_BYTES = 1024, 4 << 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +135,56 @@ def similarity(shares: np.ndarray, a: np.ndarray, b: np.ndarray) -> float:
     return common / total if total else 0.0
 
 
+def common_weights(shares: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight that each two rows of sorted shingles have in common, and the weight of each row.
+
+    Shingles of many rows are summed by a matrix product, those of few rows pair by pair.
+    """
+    n = len(bounds) - 1
+    rows, at = np.repeat(np.arange(n), np.diff(bounds)), np.arange(len(values))
+    new = np.append(True, (values[1:] != values[:-1]) | (rows[1:] != rows[:-1]))[: len(values)]
+    keys = values.astype(np.uint64) << np.uint64(32) | (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)  # a repeat counts as another shingle
+    order = np.argsort(keys, kind="stable")  # rows still ascend within a key
+    keys, rows = keys[order], rows[order]
+    weight = weights(shares, (keys >> np.uint64(32)).astype(np.uint32)).astype(np.float64)
+    whole = np.bincount(rows, weight, n)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    uses = np.diff(np.append(first, len(keys)))
+    common = np.zeros((n, n))
+    few = (uses > 1) & (uses * 16 <= n)
+    start, left = first[few], uses[few]
+    a = np.repeat(start, left - 1) + np.arange((left - 1).sum()) - np.repeat(np.cumsum(left - 1) - (left - 1), left - 1)
+    stop, step = np.repeat(start + left, left - 1), 1
+    while len(a):
+        np.add.at(common, (rows[a], rows[a + step]), weight[a])
+        step += 1
+        more = a + step < stop
+        a, stop = a[more], stop[more]
+    common += common.T
+    many = np.flatnonzero((uses > 1) & ~few)
+    for k in range(0, len(many), 2048):
+        part = many[k : k + 2048]
+        held = np.zeros((n, len(part)))
+        for column, i in enumerate(part):
+            held[rows[first[i] : first[i] + uses[i]], column] = 1
+        common += (held * weight[first[part]]) @ held.T
+    return common, whole
+
+
+def connected_texts(shares: np.ndarray, lists: list[np.ndarray], threshold: float) -> np.ndarray:
+    """For each shingle list the smallest index that a chain of similar lists connects it with."""
+    common, whole = common_weights(shares, np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
+    linked = common >= threshold * (whole[:, None] + whole - common)
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(lists))
+    while True:
+        least = np.where(linked, root, len(root)).min(axis=1)
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``version, component``: the group of each text that has near-duplicates.
 
@@ -158,7 +214,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         pairs = zip(a, b, strict=True)
         return pa.array([similarity(shared.value, *(np.frombuffer(x.as_py(), np.uint32) for x in p)) >= threshold for p in pairs], pa.bool_())
 
-    bands = texts.select("version", F.posexplode(keys(F.col("text"))).alias("band", "key")).where("key != 0").distinct()
+    def connect(tiles: pa.Table) -> pa.Table:
+        """A link from each text to the first one that it is connected with."""
+        versions = tiles.column("version").to_numpy()
+        root = connected_texts(shared.value, [np.frombuffer(x.as_py(), np.uint32) for x in tiles.column("list")], threshold)
+        found = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": versions[found], "b": versions[root[found]]})
+
+    bands = texts.select("version", F.octet_length("text").alias("size"), F.posexplode(keys(F.col("text"))).alias("band", "key")).where("key != 0").distinct()
     bands = cut_lineage(bands)
     order = F.struct(F.xxhash64("version", "band").alias("order"), "version")
     buckets = bands.groupBy("band", "key").agg(F.min(order)["version"].alias("first"), F.max(order)["version"].alias("last")).where("first != last")
@@ -166,10 +229,33 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = cut_lineage(pairs.select(F.least("version", "other").alias("a"), F.greatest("version", "other").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("version")).distinct()
     # The versions to compare grow with the corpus, so they are never broadcast.
-    lists = texts.join(ends.hint("merge"), "version", "left_semi").dropDuplicates(["version"]).select("version", shingle_list(F.col("text")).alias("list"))
+    lists = cut_lineage(texts.join(ends.hint("merge"), "version", "left_semi").dropDuplicates(["version"]).select("version", shingle_list(F.col("text")).alias("list")))
     for end in ("a", "b"):
         pairs = pairs.join(lists.select(F.col("version").alias(end), F.col("list").alias(f"list_{end}")), end)
-    return connected_components(pairs.where(similar(F.col("list_a"), F.col("list_b"))).select("a", "b")).withColumnRenamed("node", "version")
+    groups = connected_components(pairs.where(similar(F.col("list_a"), F.col("list_b"))).select("a", "b")).withColumnRenamed("node", "version")
+    tiles = cut_lineage(_open_tiles(bands, groups))
+    if tiles.isEmpty():
+        return groups
+    links = tiles.join(lists, "version").groupBy("band", "key", "one", "two").applyInArrow(connect, "a long, b long")
+    return connected_components(links.union(groups.select("version", "component"))).withColumnRenamed("node", "version")
+
+
+def _open_tiles(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of the buckets that ``groups`` leaves in several parts, once for each pair of tiles (``one``, ``two``) to compare.
+
+    A bucket of two bands is part of a bucket of one. In buckets of up to
+    three texts, the first and last have met all others. Of buckets with the
+    same texts one is enough.
+    """
+    members = bands.where(F.col("band") < BANDS).join(groups, "version", "left").withColumn("component", F.coalesce("component", "version"))
+    buckets = members.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("version")).alias("x"), F.bit_xor(F.xxhash64("version", F.lit(1))).alias("y")
+    )
+    buckets = buckets.where("n > 3 and low != high").groupBy("n", "x", "y").agg(F.min(F.struct("band", "key", "bytes")).alias("bucket"))
+    count = (1 + F.greatest(F.floor((F.col("n") - 1) / TILE), F.floor(F.col("bucket.bytes") / TILE_BYTES))).cast("int")
+    dealt = bands.join(buckets.select("bucket.band", "bucket.key", count.alias("count")), ["band", "key"])
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("version", F.lit(2)), F.col("count")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    return dealt.where("tile != other or count = 1").select("band", "key", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "version")
 
 
 def group_documents(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -140,6 +140,33 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert near_dedup.group_documents(table.limit(0)).count() == 0
 
 
+def test_edited_copies_of_one_text_are_one_group(spark, monkeypatch):
+    # made-up copies, each with four other words changed: similar to the base, not to each other
+    monkeypatch.setattr(near_dedup, "TILE", 100, raising=False)
+    base, texts = prose(1, 300), []
+    for i in range(400):
+        copy = list(base)
+        for k in range(4):
+            copy[random.Random(i).randrange(5, 65) + 70 * k] = f"changed{i}x{k}"
+        texts.append(" ".join(copy))
+    table = docs(spark, [*texts, " ".join(base), " ".join(prose(2, 300))])
+    got, shares = near_dedup.group_documents(table).collect(), near_dedup.document_shares(table)
+    values, bounds = near_dedup.shingles(pa.array([*texts[:2], " ".join(base)]))
+    one, two, whole = (values[i:j] for i, j in zip(bounds, bounds[1:], strict=False))
+    assert near_dedup.similarity(shares, one, whole) > 0.8 > near_dedup.similarity(shares, one, two)
+    assert sum(r.group_id == 1 for r in got) == 401 and sum(r.kept for r in got) == 2
+
+
+def test_common_weights_equal_those_of_each_pair():
+    pick = np.random.default_rng(3)
+    lists = [np.sort(pick.integers(0, 60 if i % 2 else 900, 40).astype(np.uint32)) for i in range(70)]
+    shares = pick.random((near_dedup.CELL_ROWS, near_dedup.CELLS)).astype(np.float32)
+    common, whole = near_dedup.common_weights(shares, np.concatenate(lists), np.arange(71) * 40)
+    for i in range(70):
+        for j in range(i):
+            assert common[i, j] / (whole[i] + whole[j] - common[i, j]) == pytest.approx(near_dedup.similarity(shares, lists[i], lists[j]))
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     words = prose(5, 4000)
     pairs = [(words[i : i + 200], words[i : i + 170] + words[i + 1000 : i + 1030]) for i in range(0, 2500, 25)]
