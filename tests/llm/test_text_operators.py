@@ -224,6 +224,15 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert class_lm.score_documents(table.limit(0)).count() == 0
 
 
+def test_words_that_start_no_class_get_one_from_their_neighbours(spark):
+    # made-up texts: names follow "the" and verbs follow "to"; those with a number over 3 are too rare to start a class
+    texts = [f"the name{k} is to verb{k} is" for i in range(180) for k in (i % 4, 4 + i % 60)]
+    odd = ["the name11 is to verb12 is", "the verb11 is to name12 is"]
+    table = spark.createDataFrame([(i, t, i >= 360) for i, t in enumerate(texts + odd)], "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in class_lm.score_documents(table).where("held_out").collect()}
+    assert got[360] > got[361] + 1
+
+
 def test_exchange_puts_words_that_behave_alike_together():
     pairs = np.zeros((6, 6))
     pairs[np.ix_([0, 1], [2, 3])] = 50  # 0 and 1 are followed by 2 and 3, and these by 0 and 1
