@@ -1,8 +1,8 @@
 """Language identification by n-gram filters that hold all languages at once.
 
 One Bloom filter per language says which byte n-grams belong to it. The
-filters are stored bit-sliced: each slot is a mask with one bit per
-language, so the masks of an n-gram's slots, combined by AND, give every
+filters are stored bit-sliced: each slot has one bit per language, in as many
+64-bit masks as that takes, so the masks of an n-gram's slots, combined by AND, give every
 language that contains it. A text's language is the one that holds most of
 its n-grams, after taking off those expected to match by chance.
 """
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from presswork.llm.words import byte_class, mix, small_batches, text_bytes
 
 UNKNOWN = "und"
-SLOTS, PROBES, MOST_LANGUAGES = 1 << 21, 3, 64
+SLOTS, PROBES = 1 << 21, 3
 _LETTERS = byte_class(bytes(range(97, 123)) + bytes(range(128, 256)))
 
 
 class Filters(NamedTuple):
-    """Languages, most frequent first, and the masks of all slots."""
+    """Languages, most frequent first, and the masks of all slots, one row per 64 languages."""
 
     languages: list[str]
     masks: np.ndarray
@@ -61,8 +61,7 @@ def learn(documents: DataFrame, sample_size: int = 6000, share: float = 0.5) ->
     """Build the filters from at most ``sample_size`` documents with a ``lang``, picked by a hash of their id.
 
     An n-gram belongs to each language in which it makes up at least
-    ``share`` of its highest rate in any language. The 64 most frequent
-    languages are learned.
+    ``share`` of its highest rate in any language.
     """
     known = documents.where("lang is not null and text is not null")
     picked = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
@@ -80,28 +79,27 @@ def learn(documents: DataFrame, sample_size: int = 6000, share: float = 0.5) ->
     rows = known.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id").select("text", "lang")
     table = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
     totals = table.groupby("lang").n.sum().sort_values(ascending=False, kind="stable")
-    languages = list(totals.index[:MOST_LANGUAGES])
-    table = table[table.lang.isin(languages)]
+    languages = list(totals.index)
     rate = table.n / table.lang.map(totals).astype(float)
     table = table[rate >= share * rate.groupby(table.gram).transform("max")]
-    masks, bits = np.zeros(SLOTS, np.uint64), table.lang.map({x: i for i, x in enumerate(languages)}).to_numpy(np.uint64)
+    masks, bits = np.zeros((1 + len(languages) // 64, SLOTS), np.uint64), table.lang.map({x: i for i, x in enumerate(languages)}).to_numpy(np.uint64)
     for probe in range(PROBES):
-        np.bitwise_or.at(masks, _slots(table.gram.to_numpy(np.uint64), probe), np.uint64(1) << bits)
+        np.bitwise_or.at(masks, (bits // np.uint64(64), _slots(table.gram.to_numpy(np.uint64), probe)), np.uint64(1) << bits % np.uint64(64))
     return Filters(languages, masks)
 
 
 def identify(filters: Filters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; see ``add_language``."""
     grams, bounds = ngrams(texts)
-    found = np.full(len(grams), 0xFFFFFFFFFFFFFFFF, np.uint64)
-    for probe in range(PROBES):
-        found &= filters.masks[_slots(grams, probe)]
+    slots = [_slots(grams, probe) for probe in range(PROBES)]
     n = np.maximum(np.diff(bounds), 1)
     shares = np.zeros((len(n), max(1, len(filters.languages))))
     for k in range(len(filters.languages)):
-        bit = np.uint64(1) << np.uint64(k)
+        masks, bit = filters.masks[k // 64], np.uint64(1) << np.uint64(k % 64)
+        if k % 64 == 0:
+            found = np.bitwise_and.reduce([masks[s] for s in slots])
         hits = np.concatenate([[0], np.cumsum((found & bit) > 0)])
-        chance = np.mean((filters.masks & bit) > 0) ** PROBES
+        chance = np.mean((masks & bit) > 0) ** PROBES
         shares[:, k] = np.clip(((hits[bounds[1:]] - hits[bounds[:-1]]) / n - chance) / (1 - chance), 0, 1)
     best = shares.argmax(axis=1)
     letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False) & bool(filters.languages)

@@ -193,6 +193,14 @@ def test_odd_texts_get_a_language_and_a_quality(spark):
     assert all(0 <= r.score <= 1 for r in quality.add_quality(table, machine).collect())
 
 
+def test_more_than_64_languages_are_told_apart(spark):
+    # made-up languages, each with words of its own
+    texts = [" ".join("".join(random.Random(f"{i} {k}").choices("abcdefghijklmnopqrstuvwxyz", k=7)) for k in range(40)) for i in range(130)]
+    table = spark.createDataFrame([(2 * i + k, t, f"l{i}") for i, t in enumerate(texts) for k in (0, 1)], "doc_id long, text string, lang string")
+    named = language_id.add_language(table, language_id.learn(table)).collect()
+    assert len(named) == 260 and all(r.lang == r.lang_pred for r in named)
+
+
 def test_pair_interactions_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(2)
     machine = quality.Machine(0.3, rng.normal(size=quality.FEATURES).astype(np.float32), rng.normal(size=(quality.FEATURES, quality.RANK)).astype(np.float32))
