@@ -8,6 +8,7 @@ the longest possible intervals, which are cut from its text.
 A window travels as a few bytes: tasks pack the windows of one bucket into
 one row. Of those that repeat within a task's own batch only the first keeps
 its hash, so a passage that many documents share is compared once per batch.
+The others are dealt by document, so they don't meet in the passage's bucket.
 Repeats then travel to the group of their document, packed the same way.
 """
 
@@ -81,6 +82,11 @@ def _ranks(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
     return out
 
 
+def _document_keys(found: Windows, groups: int) -> np.ndarray:
+    """Group of each window's document."""
+    return (mix(found.ids.view(np.uint64) ^ found.versions.view(np.uint64)) % np.uint64(groups))[found.rows]
+
+
 def _pack_windows(found: Windows, keys: np.ndarray, count: int, hashes: np.ndarray | None = None) -> list[dict]:
     """One row of PACKED for each of ``count`` keys that has windows; those without hashes are known repeats."""
     order = np.argsort(keys, kind="stable")
@@ -121,7 +127,7 @@ def _deal(buckets: int, size: int):
         out = []
         for own in (~again, again):
             part, own_hashes = found._replace(rows=found.rows[own], starts=found.starts[own]), hashes[own]
-            keys = (own_hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+            keys = _document_keys(part, buckets) if own is again else (own_hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
             out += _pack_windows(part, keys, buckets, None if own is again else own_hashes)
         return pa.RecordBatch.from_pylist(out, PACKED_SCHEMA)
 
@@ -141,8 +147,7 @@ def _meet(groups: int):
         again = np.ones(len(found.rows), bool)
         again[: len(hashes)] = _repeats(hashes, found.places()[: len(hashes)])
         found = found._replace(rows=found.rows[again], starts=found.starts[again])
-        keys = mix(found.ids.view(np.uint64) ^ found.versions.view(np.uint64)) % np.uint64(groups)
-        return pa.Table.from_pylist(_pack_windows(found, keys[found.rows], groups), PACKED_SCHEMA)
+        return pa.Table.from_pylist(_pack_windows(found, _document_keys(found, groups), groups), PACKED_SCHEMA)
 
     return meet
 

@@ -128,6 +128,14 @@ def test_repeated_windows_are_cut_from_all_but_the_first(spark):
     assert [r.n_removed for r in again.collect()] == [0, 0]
 
 
+def test_repeats_of_one_window_are_dealt_by_document():
+    count = 400
+    batch = pa.RecordBatch.from_arrays([pa.array(range(count)), pa.array([7919 * i * i for i in range(count)]), pa.array(["x " * 60] * count)], names=["id", "version", "text"])
+    rows = [r for b in substring_dedup._deal(8, 20)(iter([batch])) for r in b.to_pylist()]
+    sizes = [len(r["starts"]) // 4 for r in rows]
+    assert sum(sizes) == count * 41 and max(sizes) < sum(sizes) / 4
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     a, b = prose(1, 300), prose(2, 300)
     near = a[:150] + ["changed"] + a[151:]
