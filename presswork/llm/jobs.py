@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import byte_bpe, class_lm, decontamination, embedding_dedup, language_id, near_dedup, quality, substring_dedup, token_counts
+from presswork.llm import byte_bpe, class_lm, collocations, decontamination, embedding_dedup, language_id, mixing, near_dedup, prefix_trie, quality, substring_dedup, token_counts
 
 TOKEN_LIMIT = 2048
 GOOD_QUALITY = 0.3
@@ -88,3 +88,21 @@ def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a class-based model of the six folds in seven that aren't held out."""
     return class_lm.score_documents(table(spark, data_dir, "documents").select("doc_id", "text", in_fold(F.col("doc_id"), 7, 2).alias("held_out")))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Nodes of the trie of conversations, each with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.conversation_trie(turns, conversations)
+    digests = nodes.join(prefix_trie.end_digests(ends), "node", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))
+    return digests.withColumnRenamed("saved_bytes", "saved_tokens").withColumn("depth", F.col("depth").cast("long")).drop("node")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture of half as much text again takes, with sources weighted 5, 2 and 1 in turn."""
+    copies = mixing.document_copies(table(spark, data_dir, "documents"))
+    return copies.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language among phrases of two to four words that occur 30 times."""
+    return collocations.collocations(collocations.frequent_phrases(table(spark, data_dir, "documents")))
