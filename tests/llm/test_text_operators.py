@@ -181,7 +181,8 @@ def test_draws_agree_as_often_as_texts_are_similar():
     shares = np.zeros((near_dedup.CELL_ROWS, near_dedup.CELLS), np.float32)
     x, y = (near_dedup.band_keys(shares, pa.array([" ".join(p[k]) for p in pairs])) for k in (0, 1))
     similar = (166 / 226) ** near_dedup.DRAWS_PER_BAND
-    assert abs((x == y).mean() - similar) < 0.1
+    one, two = (x == y).mean(axis=0).reshape(2, near_dedup.BANDS).mean(axis=1)
+    assert abs(one - similar) < 0.1 and abs(two - similar**2) < 0.1
 
 
 def test_quality_and_language_are_learned_on_held_out_rows(spark, small_dir):
