@@ -7,22 +7,27 @@ XML, so Spark's ``xpath`` functions do not apply; the standard library's
 
 * void elements (``img``, ``br``, ...) never take children;
 * an end tag closes the nearest open element of that name, and any element
-  still open inside it ends there too ("unclosed tags close at their
-  parent's end"); an end tag with no open element is ignored;
+  still open inside it ends there too; an end tag with no open element is
+  ignored;
+* an unclosed ``li`` ends where the next one of its list opens, an unclosed
+  ``p`` where the next ``p`` opens, unless that stands in a box of its own
+  (``div``, ``td``, ...) inside the first;
 * script and style text is raw text, never markup;
 * every element keeps its start and end offsets in the source, so its outer
   HTML is a slice of the page exactly as it stands.
 
 Supported paths: steps joined by ``/`` or ``//``, optionally starting with
 ``.``; node tests ``name``, ``*``, ``text()``, ``@attr``, ``..`` and ``.``;
-predicates ``[@a='v']`` (whole-attribute equality), ``[@a]`` and ``[n]``
-(1-based position among the step's matches under one parent).
+predicates ``[@a='v']`` (whole-attribute equality), ``[contains(@a,'v')]``
+(the attribute holds that text), ``[@a]`` and ``[n]`` (1-based position
+among the step's matches under one parent).
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag (HTML living standard).
@@ -30,6 +35,12 @@ VOID_TAGS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
 )
 
+#: What keeps an element open though another of its name begins inside.
+LISTS = frozenset(["ul", "ol", "menu"])
+BOXES = LISTS | frozenset(
+    ["article", "aside", "blockquote", "button", "dd", "div", "dl", "dt", "fieldset", "figure", "footer", "form", "header", "li", "main", "nav", "object", "section", "table", "td", "th"]
+)
+
 
 class Node:
     __slots__ = ("order", "parent")
@@ -71,6 +82,8 @@ class Element(Node):
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the tree; every step costs the same however deep the tree is or long a text."""
+
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.source = source
@@ -79,6 +92,9 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None, 0, 0)
         self.root.end = len(source)
         self.stack = [self.root]
+        self.open: dict[str, list[int]] = {}  # places in the stack by tag, and those of all lists and boxes
+        self.text: Text | None = None  # the latest text node; its pieces are joined when the next one begins
+        self.pieces: list[str] = []
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -88,48 +104,67 @@ class _TreeBuilder(HTMLParser):
         self.order += 1
         return self.order
 
-    def handle_starttag(self, tag, attrs):
+    def _groups(self, tag: str) -> list[str]:
+        return [tag] + ["#lists"] * (tag in LISTS) + ["#boxes"] * (tag in BOXES)
+
+    def _close(self, place: int, start: int, end: int) -> None:
+        """End the open element at ``place`` of the stack at ``end``, and all inside it at ``start``."""
+        for el in self.stack[place:]:
+            el.end = start
+            for group in self._groups(el.tag):
+                self.open[group].pop()
+        self.stack[place].end = end
+        del self.stack[place:]
+
+    def _last(self, group: str) -> int:
+        places = self.open.get(group)
+        return places[-1] if places else 0
+
+    def _add(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         start = self._offset()
-        text = self.get_starttag_text() or ""
+        for name, around in (("li", "#lists"), ("p", "#boxes")):
+            if tag == name and self._last(name) > self._last(around):
+                self._close(self._last(name), start, start)
         attributes: dict[str, str] = {}
         for name, value in attrs:
             attributes.setdefault(name, "" if value is None else value)
         parent = self.stack[-1]
         el = Element(tag, attributes, parent, self._next(), start)
-        el.end = start + len(text)
+        el.end = start + len(self.get_starttag_text() or "")
         parent.children.append(el)
+        return el
+
+    def handle_starttag(self, tag, attrs):
+        el = self._add(tag, attrs)
         if tag not in VOID_TAGS:
+            for group in self._groups(tag):
+                self.open.setdefault(group, []).append(len(self.stack))
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
-        start = self._offset()
-        text = self.get_starttag_text() or ""
-        attributes = {}
-        for name, value in attrs:
-            attributes.setdefault(name, "" if value is None else value)
-        parent = self.stack[-1]
-        el = Element(tag, attributes, parent, self._next(), start)
-        el.end = start + len(text)
-        parent.children.append(el)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                start = self._offset()
-                close = self.source.find(">", start)
-                end = len(self.source) if close < 0 else close + 1
-                for open_el in self.stack[i + 1 :]:
-                    open_el.end = start
-                self.stack[i].end = end
-                del self.stack[i:]
-                return
+        place = self._last(tag)
+        if place:
+            start = self._offset()
+            close = self.source.find(">", start)
+            self._close(place, start, len(self.source) if close < 0 else close + 1)
 
     def handle_data(self, data):
         parent = self.stack[-1]
-        if parent.children and isinstance(parent.children[-1], Text):
-            parent.children[-1].value += data  # one text node, though the tokeniser gave pieces
-        elif data:
-            parent.children.append(Text(data, parent, self._next()))
+        if not data:
+            return
+        if not (parent.children and parent.children[-1] is self.text):
+            self._join_text()
+            self.text = Text("", parent, self._next())
+            parent.children.append(self.text)
+        self.pieces.append(data)
+
+    def _join_text(self) -> None:
+        if self.text is not None:
+            self.text.value = "".join(self.pieces)
+        self.pieces = []
 
     def parse_marked_section(self, i, report=1):
         """Skip ``<![...`` up to its ``>``, as browsers do, whatever it says."""
@@ -137,6 +172,7 @@ class _TreeBuilder(HTMLParser):
 
     def finish(self) -> Element:
         self.close()
+        self._join_text()
         for open_el in self.stack[1:]:
             open_el.end = len(self.source)
         return self.root
@@ -145,13 +181,21 @@ class _TreeBuilder(HTMLParser):
 def parse_html(source: str) -> Element:
     """Build the lenient tree of ``source``; the root is a ``#document`` element."""
     builder = _TreeBuilder(source)
-    builder.feed(source)
+    # No tag can end after the last ">": what follows is text, and the tokeniser would search it anew from every "<".
+    last = source.rfind(">") + 1
+    builder.feed(source[:last])
+    if builder.cdata_elem:
+        builder.feed(source[last:])
+    elif last < len(source):
+        builder.close()
+        builder.handle_data(unescape(source[last:].partition("<!--")[0]))
     return builder.finish()
 
 
 _STEP = re.compile(r"(//|/)?([^/\[]+)((?:\[[^\]]*\])*)")
 _PRED = re.compile(r"\[([^\]]*)\]")
 _ATTR_EQ = re.compile(r"""^@([\w:-]+)\s*=\s*(?:'([^']*)'|"([^"]*)")$""")
+_CONTAINS = re.compile(r"""^contains\(\s*@([\w:-]+)\s*,\s*(?:'([^']*)'|"([^"]*)")\s*\)$""")
 
 
 @lru_cache(maxsize=4096)
@@ -175,9 +219,10 @@ def compile_path(path: str) -> tuple:
             if pred.isdigit():
                 preds.append(("pos", int(pred)))
                 continue
-            eq = _ATTR_EQ.match(pred)
-            if eq:
-                preds.append(("eq", eq.group(1), eq.group(2) if eq.group(2) is not None else eq.group(3)))
+            test_found = next(((kind, t) for kind, t in (("eq", _ATTR_EQ.match(pred)), ("contains", _CONTAINS.match(pred))) if t), None)
+            if test_found:
+                kind, t = test_found
+                preds.append((kind, t.group(1), t.group(2) if t.group(2) is not None else t.group(3)))
             elif re.fullmatch(r"@[\w:-]+", pred):
                 preds.append(("has", pred[1:]))
             else:
@@ -201,6 +246,8 @@ def _filter(nodes: list[Node], preds: tuple) -> list[Node]:
     for pred in preds:
         if pred[0] == "eq":
             nodes = [n for n in nodes if isinstance(n, Element) and n.attrs.get(pred[1]) == pred[2]]
+        elif pred[0] == "contains":
+            nodes = [n for n in nodes if isinstance(n, Element) and pred[2] in n.attrs.get(pred[1], "")]
         elif pred[0] == "has":
             nodes = [n for n in nodes if isinstance(n, Element) and pred[1] in n.attrs]
         else:

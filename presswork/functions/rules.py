@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswork.functions.html import Element, outer_html, select, text_of
+from presswork.functions.urls import authority_of
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -66,6 +67,11 @@ class RuleBook:
     def listing(self) -> SiteRule | None:
         return next((r for r in self.rules if r.kind == "listing"), None)
 
+    def listing_of(self, url: str) -> SiteRule | None:
+        """The listing rule of the URL's host, if it is a listing host."""
+        found = authority_of(url)
+        return next((r for r in self.rules if r.kind == "listing" and found in r.hosts), None)
+
     @property
     def articles(self) -> list[SiteRule]:
         return [r for r in self.rules if r.kind == "article"]
@@ -136,6 +142,12 @@ def matches(root: Element, source: str, f: FieldRule) -> list[str]:
     return [text_of(n) for n in found]
 
 
+def listing_rows(root: Element, rule: SiteRule | None, url: str) -> list[Element]:
+    """The list items of a listing page; none without a rule for them."""
+    rows = rule.field_for("rows", url) if rule else None
+    return select(root, rows.path) if rows is not None and rows.path else []
+
+
 def apply_field(root: Element, source: str, f: FieldRule | None, trim: bool) -> str | None:
     """One value from a field.
 

@@ -37,6 +37,12 @@ def authority(url: Column) -> Column:
     return F.when(url.rlike(AUTHORITY_RE), a)
 
 
+def authority_of(url: str) -> str | None:
+    """``authority`` for one URL inside a Python step."""
+    found = re.match(AUTHORITY_RE, url)
+    return found and found.group(1)
+
+
 def host(url: Column) -> Column:
     """Lower-cased host of an absolute URL, without userinfo or port."""
     a = authority(url)

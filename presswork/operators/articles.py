@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from presswork.functions.dates import parse_epoch
 from presswork.functions.html import parse_html
-from presswork.functions.rules import RuleBook, apply_field, matches
+from presswork.functions.rules import RuleBook, apply_field, listing_rows, matches
 from presswork.functions.urls import authority
 from presswork.session import ensure_python_path
 
@@ -70,6 +70,8 @@ def _parse_articles(rules: RuleBook):
                 body_f = rule.field_for("body", url) if rule else None
                 images_f = rule.field_for("images", url) if rule else None
                 bodies = matches(root, html, body_f) if body_f else []
+                if not bodies and listing_rows(root, rules.listing_of(url), url):
+                    continue
                 cols["url"].append(url)
                 cols["rule_id"].append(rule_id)
                 cols["date_candidates"].append(matches(root, html, date_f) if date_f else [])
@@ -90,7 +92,11 @@ def routed_pages(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def article_pass(routed: DataFrame, rules: RuleBook) -> DataFrame:
-    """Apply each routed page's rule once: candidates, cleaned values, body HTML and image links."""
+    """Apply each routed page's rule once: candidates, cleaned values, body HTML and image links.
+
+    Listing pages may share a host with articles. A page with list items but
+    no body is one, and is left out.
+    """
     ensure_python_path(routed.sparkSession)
     return routed.select("url", "rule_id", "html").mapInArrow(_parse_articles(rules), ARTICLE_OUT)
 

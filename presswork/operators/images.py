@@ -145,8 +145,9 @@ def _html_spelling(link: Column) -> Column:
     return F.replace(link, F.lit("&"), F.lit("&amp;"))
 
 
-# An img tag up to the value of its src: whole attributes are stepped over, quoted or not.
-IMG_TO_SRC = r"""((?i:<img)(?:[\s/]+[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)*?[\s/]+(?i:src)\s*=\s*)"""
+# An img tag up to the value of its src: whole attributes are stepped over, quoted or not. Every part takes all it can
+# and gives nothing back, so there is one way to read a tag, however it is written.
+IMG_TO_SRC = r"""((?i:<img)(?:[\s/]++[^\s=>/"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*?[\s/]++(?i:src)\s*+=\s*+)"""
 
 
 def cover_image(links: Column, base_url: str = DEFAULT_BASE_URL) -> Column:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from presswork.functions.html import parse_html, select
+from presswork.functions.html import parse_html
 from presswork.functions.numbering import number_rows
-from presswork.functions.rules import RuleBook, SiteRule, apply_field, matches
+from presswork.functions.rules import RuleBook, apply_field, listing_rows, matches
 from presswork.functions.urls import authority, host, link_key, resolve, strip_unicode
 from presswork.session import cut_lineage, cut_lineage_counted, ensure_python_path
 
@@ -43,7 +43,7 @@ LISTING_OUT = T.StructType(
 )
 
 
-def _parse_listings(rule: SiteRule, carry: tuple[str, ...] = ()):
+def _parse_listings(rules: RuleBook, carry: tuple[str, ...] = ()):
     def run(batches):
         import pyarrow as pa
 
@@ -69,10 +69,8 @@ def _parse_listings(rule: SiteRule, carry: tuple[str, ...] = ()):
             out_entries, out_next = [], []
             for url, html in zip(urls, htmls):
                 root = parse_html(html or "")
-                rows_field = rule.field_for("rows", url)
-                rows = []
-                if rows_field is not None and rows_field.path:
-                    rows = select(root, rows_field.path)
+                rule = rules.listing_of(url) or rules.listing
+                rows = listing_rows(root, rule, url)
                 entries = []
                 link_f, title_f, date_f = (rule.field_for(n, url) for n in ("link", "title", "date"))
                 for pos, row in enumerate(rows, 1):
@@ -112,16 +110,16 @@ def listing_pass(pages: DataFrame, rules: RuleBook, carry: tuple[str, ...] = ())
     """Parse listing pages once: ``(page_id, url, entries, next_raw)`` plus the ``carry`` columns.
 
     ``entries`` holds ``(pos, href, title, date_text)`` per list item in
-    document order; ``next_raw`` is the first match of the next path.
+    document order; ``next_raw`` is the first match of the next path. Each
+    page is read by the listing rule of its host.
     Carried columns pass through unchanged, which lets a stream keep a
     page's fetch time without joining the stream to itself.
     """
-    rule = rules.listing
-    if rule is None:
+    if rules.listing is None:
         raise ValueError("site_rules has no listing rule")
     ensure_python_path(pages.sparkSession)
     out = T.StructType(LISTING_OUT.fields + [pages.schema[c] for c in carry])
-    return pages.select("page_id", "url", "html", *carry).mapInArrow(_parse_listings(rule, tuple(carry)), out)
+    return pages.select("page_id", "url", "html", *carry).mapInArrow(_parse_listings(rules, tuple(carry)), out)
 
 
 def entries(parsed: DataFrame) -> DataFrame:

@@ -141,6 +141,7 @@ def test_article_fields(spark, crawl_dir):
     assert got[f"{B}/a/info/2.htm"][:3] == ("R02", "2024-1-2 8:05:09", "Two")
     nine = got[f"{B}/a/info/9.htm"]
     assert nine[1] == "2024-2-30" and nine[2] == "" and nine[3] == '<div class="content-main"><p>Nine</div>'
+    assert set(got) == set(mu.ARTICLES)  # the listing pages of the same host are no articles
 
 
 def test_attach_listing_context_matches_exact_urls_and_falls_back_to_listing_dates(spark, crawl_dir):

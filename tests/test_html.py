@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from presswork.functions.html import compile_path, outer_html, parse_html, select, text_of
@@ -11,15 +13,42 @@ def texts(nodes):
     return [text_of(n) for n in nodes]
 
 
-def test_unclosed_paragraphs_close_at_parent_end():
-    src = "<div class='c'><p>one<p>two</div><p>three</p>"
+def test_an_unclosed_paragraph_ends_where_the_next_opens():
+    src = "<div class='c'><p>one<b>bold<p>two</div><p>three</p>"
     root = parse_html(src)
-    # The second <p> opens inside the first, which stays open until the div ends.
-    assert texts(select(root, "//div[@class='c']//p")) == ["onetwo", "two"]
-    assert texts(select(root, "//div[@class='c']//p/text()")) == ["one", "two"]
-    assert texts(select(root, "//p")) == ["onetwo", "two", "three"]
-    (div,) = select(root, "//div[@class='c']")
-    assert outer_html(src, div) == "<div class='c'><p>one<p>two</div>"
+    assert texts(select(root, "//p")) == ["onebold", "two", "three"]
+    assert outer_html(src, select(root, "//p")[0]) == "<p>one<b>bold"
+    assert outer_html(src, select(root, "//div[@class='c']")[0]) == "<div class='c'><p>one<b>bold<p>two</div>"
+
+
+def test_a_paragraph_in_a_box_leaves_the_outer_one_open():
+    src = "<p>a<table><tr><td><p>b<p>c</td></tr></table>d</p><p>e</p>"
+    assert texts(select(parse_html(src), "//p")) == ["abcd", "b", "c", "e"]
+
+
+def test_an_unclosed_item_ends_where_the_next_of_its_list_opens():
+    src = "<ul><li><i>no link<li><a href='2'>two</a><ul><li>inner<li>last</ul>rest</li><li>three</ul>"
+    root = parse_html(src)
+    rows = select(root, "//ul//li")
+    assert texts(rows) == ["no link", "twoinnerlastrest", "inner", "last", "three"]
+    assert [select(r, ".//a/@href") for r in rows] == [[], ["2"], [], [], []]
+
+
+@pytest.mark.parametrize(
+    "src",
+    [
+        "<ul>" + "<li><b>x" * 20000,
+        "<p>" + "a < b <" * 80000,
+        "<p>" + "a < b " * 80000 + "</p>",
+        "<div>" * 3000 + "</span>" * 40000,
+        "<ul>" + "<div>" * 3000 + "<li>x</li><p>y</p>" * 20000,
+    ],
+    ids=["unclosed items", "tags without an end", "stray brackets", "stray end tags", "deep boxes"],
+)
+def test_broken_pages_cost_no_more_than_their_length(src):
+    begin = time.process_time()
+    assert text_of(parse_html(src)) is not None
+    assert time.process_time() - begin < 3
 
 
 def test_script_text_is_not_markup():
@@ -85,6 +114,12 @@ def test_stray_end_tag_is_ignored():
     assert texts(select(root, "//div[@class='c']/p")) == ["t"]
 
 
+def test_contains_looks_inside_the_attribute():
+    root = parse_html("<div class='rich text'>1</div><div class='Rich'>2</div><div>3</div>")
+    assert texts(select(root, "//div[contains(@class, 'rich')]")) == ["1"]
+    assert texts(select(root, '//div[contains(@class,"ich")]/text()')) == ["1", "2"]
+
+
 def test_unsupported_path_is_an_error():
     with pytest.raises(ValueError):
-        compile_path("//div[contains(@class, 'x')]")
+        compile_path("//div[starts-with(@class, 'x')]")

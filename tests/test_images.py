@@ -67,3 +67,10 @@ def test_store_keeps_lowest_url_then_never_overwrites(spark):
     assert first == [("weappnews/c.png", "http://c/c.png", bytearray(b"C")), ("weappnews/jpeg", "http://a/2?wx_fmt=jpeg", bytearray(b"A"))]
     stored = spark.createDataFrame([("weappnews/jpeg", "http://z/9?wx_fmt=jpeg", b"Z")], "object_key string, image_url string, content binary")
     assert [r[0] for r in im.new_assets(cands, stored).collect()] == ["weappnews/c.png"]
+
+
+def test_rewrite_of_an_unquoted_address_with_many_slashes_ends_at_once(spark):
+    # made-up tag: an unquoted value with an equals sign after every slash, which could be read in many ways
+    tag = "<img data-u=" + "b/c=" * 5000
+    out, _ = rewrite(spark, tag + "> " + tag + " src=http://h/a/x.png>", ["http://h/a/x.png"])
+    assert out == tag + "> " + tag + f" src={M}x.png>"
