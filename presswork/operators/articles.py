@@ -36,7 +36,7 @@ ARTICLE_OUT = T.StructType(
 )
 
 
-def _parse_articles(rules: RuleBook):
+def _parse_articles(rules: RuleBook, carry: tuple[str, ...] = ()):
     by_id = rules.by_id()
 
     def run(batches):
@@ -57,10 +57,13 @@ def _parse_articles(rules: RuleBook):
         )
         for batch in batches:
             cols = {n: [] for n in names}
-            for url, rule_id, html in zip(
-                batch.column("url").to_pylist(),
-                batch.column("rule_id").to_pylist(),
-                batch.column("html").to_pylist(),
+            kept = []
+            for row, (url, rule_id, html) in enumerate(
+                zip(
+                    batch.column("url").to_pylist(),
+                    batch.column("rule_id").to_pylist(),
+                    batch.column("html").to_pylist(),
+                )
             ):
                 rule = by_id.get(rule_id)
                 html = html or ""
@@ -72,6 +75,7 @@ def _parse_articles(rules: RuleBook):
                 bodies = matches(root, html, body_f) if body_f else []
                 if not bodies and listing_rows(root, rules.listing_of(url), url):
                     continue
+                kept.append(row)
                 cols["url"].append(url)
                 cols["rule_id"].append(rule_id)
                 cols["date_candidates"].append(matches(root, html, date_f) if date_f else [])
@@ -80,7 +84,9 @@ def _parse_articles(rules: RuleBook):
                 cols["author"].append(apply_field(root, html, author_f, trim=True))
                 cols["body_html"].append(bodies[0] if bodies else None)
                 cols["images"].append(matches(root, html, images_f) if images_f else [])
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            out = pa.RecordBatch.from_pydict(cols, schema=schema)
+            carried = [batch.column(c).take(pa.array(kept, pa.int64())) for c in carry]
+            yield pa.RecordBatch.from_arrays([*out.columns, *carried], names=[*names, *carry])
 
     return run
 
@@ -91,14 +97,15 @@ def routed_pages(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
     return routed.where(F.col("rule_id").isNotNull())
 
 
-def article_pass(routed: DataFrame, rules: RuleBook) -> DataFrame:
+def article_pass(routed: DataFrame, rules: RuleBook, carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply each routed page's rule once: candidates, cleaned values, body HTML and image links.
 
     Listing pages may share a host with articles. A page with list items but
-    no body is one, and is left out.
+    no body is one, and is left out. Columns named in ``carry`` pass through.
     """
     ensure_python_path(routed.sparkSession)
-    return routed.select("url", "rule_id", "html").mapInArrow(_parse_articles(rules), ARTICLE_OUT)
+    out = T.StructType(ARTICLE_OUT.fields + [routed.schema[c] for c in carry])
+    return routed.select("url", "rule_id", "html", *carry).mapInArrow(_parse_articles(rules, tuple(carry)), out)
 
 
 def extract_article_fields(parsed: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ as it is, collisions are reported, and the store keeps exactly one blob per
 key: the stored one, else the candidate with the lowest ``image_url``.
 
 Everything here is built-in expressions, joins and partial aggregates.
-Image bytes cross a shuffle at most once, inside a ``max_by`` that keeps
-one blob per group per map task.
+Fetches are chosen by their ids alone; the bytes of the chosen ones are
+looked up by ``blob_id`` last, so no bytes gather under a common key.
 """
 
 from __future__ import annotations
@@ -76,19 +76,23 @@ def asset_key_collisions(image_urls: DataFrame) -> DataFrame:
     )
 
 
-def latest_bytes(blobs: DataFrame, by: list[str]) -> DataFrame:
-    """Per group of ``by``: the bytes and blob id of its latest non-empty fetch.
+def latest_fetches(blobs: DataFrame, by: list[str]) -> DataFrame:
+    """Per group of ``by``: the ``blob_id`` of its latest non-empty fetch.
 
     Latest is the highest ``fetched_at``, ties to the highest ``blob_id``.
     Groups whose every fetch is empty are left out.
     """
-    order = F.struct("fetched_at", "blob_id")
-    return (
-        blobs.where(non_empty(F.col("content")))
-        .groupBy(*by)
-        .agg(F.max_by(F.struct("blob_id", "content"), order).alias("_b"))
-        .select(*by, F.col("_b.blob_id").alias("blob_id"), F.col("_b.content").alias("content"))
-    )
+    latest = F.max(F.struct("fetched_at", "blob_id"))["blob_id"]
+    return blobs.where(non_empty(F.col("content"))).groupBy(*by).agg(latest.alias("blob_id"))
+
+
+def with_bytes(chosen: DataFrame, blobs: DataFrame) -> DataFrame:
+    """``chosen`` fetches with their ``content``.
+
+    AQE broadcasts the chosen ids when it measures them small, and the bytes
+    are then read where they lie.
+    """
+    return chosen.join(blobs.select("blob_id", "content"), "blob_id").drop("blob_id")
 
 
 def pair_image_bytes(blobs: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def pair_image_bytes(blobs: DataFrame) -> DataFrame:
     ``status`` is ``'ok'`` when bytes were found, else ``'empty'``.
     """
     pairs = blobs.select("article_url", "image_url").distinct()
-    found = latest_bytes(blobs, ["article_url", "image_url"]).drop("blob_id")
+    found = with_bytes(latest_fetches(blobs, ["article_url", "image_url"]), blobs)
     return pairs.join(found, ["article_url", "image_url"], "left").select(
         "article_url",
         "image_url",
@@ -107,22 +111,18 @@ def pair_image_bytes(blobs: DataFrame) -> DataFrame:
 
 
 def asset_candidates(blobs: DataFrame) -> DataFrame:
-    """``(object_key, image_url, content)``: one candidate per image URL with bytes and a key."""
-    latest = latest_bytes(blobs, ["image_url"])
-    return latest.select(object_key(F.col("image_url")).alias("object_key"), "image_url", "content").where(
+    """``(object_key, image_url, blob_id)``: one candidate per image URL with bytes and a key."""
+    latest = latest_fetches(blobs, ["image_url"])
+    return latest.select(object_key(F.col("image_url")).alias("object_key"), "image_url", "blob_id").where(
         F.col("object_key").isNotNull()
     )
 
 
 def new_assets(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Assets to add: per key not yet stored, the candidate with the lowest ``image_url``.
-
-    The winner is chosen on keys alone, then joined back to its bytes, so
-    only one blob per key is carried past the choice.
-    """
-    fresh = candidates.join(stored.select("object_key"), "object_key", "left_anti")
-    winners = fresh.groupBy("object_key").agg(F.min("image_url").alias("image_url"))
-    return fresh.join(winners, ["object_key", "image_url"], "left_semi").select("object_key", "image_url", "content")
+    """Assets to add: per key not yet stored, the candidate with the lowest ``image_url``, without its bytes."""
+    others = [c for c in candidates.columns if c not in ("object_key", "image_url")]
+    first = candidates.groupBy("object_key").agg(F.min(F.struct("image_url", *others)).alias("_a"))
+    return first.join(stored.select("object_key"), "object_key", "left_anti").select("object_key", "_a.*")
 
 
 def image_links(records: DataFrame, base_col: str, images_col: str) -> DataFrame:

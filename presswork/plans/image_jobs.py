@@ -68,12 +68,16 @@ def mirror_deltas(store: CmsStore, blobs: DataFrame) -> dict[str, DataFrame]:
     held a blob, whether from an earlier batch or from a lower URL of this one.
     """
     seen_images = store.read("seen").where(F.col("kind") == "image").select(F.col("url").alias("image_url"))
+    stored_rejects = store.read("rejects").where(F.col("stage") == "image")
     todo = blobs.join(seen_images.distinct(), "image_url", "left_anti")
     candidates = cut_lineage(im.asset_candidates(todo))
     stored = store.read("assets")
-    fresh = im.new_assets(candidates, stored)
+    fresh = im.with_bytes(im.new_assets(candidates, stored), todo)
     seen_delta = candidates.select(F.lit("image").alias("kind"), F.col("image_url").alias("url"))
     rejects = image_rejects(todo).select(F.col("url"), F.lit("image").alias("stage"), "reason", "ref")
+    # Images without bytes or a key are never marked seen, so each run meets them again.
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("url", "reason", "ref")]
+    rejects = rejects.alias("r").join(stored_rejects.alias("s"), same, "left_anti")
     return {"assets": fresh, "seen": seen_delta, "rejects": rejects}
 
 
@@ -91,7 +95,7 @@ def store_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     store = CmsStore(spark, run_folder(spark, "assets"))
     candidates = cut_lineage(im.asset_candidates(t.image_blobs))
-    store.commit(0, {"assets": im.new_assets(candidates, store.read("assets"))})
+    store.commit(0, {"assets": im.with_bytes(im.new_assets(candidates, store.read("assets")), t.image_blobs)})
     return store.read("assets")
 
 

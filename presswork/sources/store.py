@@ -1,14 +1,16 @@
 """A batch-committed store for the CMS tables, on plain Parquet.
 
 Parquet has no multi-table transaction, so each batch writes its deltas
-under ``<root>/<table>/batch=<id>/`` and then a marker
+under ``<root>/<table>/batch=<id>/`` and then an empty marker file
 ``<root>/_commits/<id>``. Readers take only batches with a marker, so a
 batch that dies half-way is invisible, and re-running it overwrites its own
-folders. A batch id that already has a marker is skipped, which makes a
+folders. One listing of the markers tells which batches count. A batch id that already has a marker is skipped, which makes a
 replayed micro-batch a no-op.
 
 ``bodies``, ``tag_postings``, ``tags``, ``seen``, ``rejects``, the mirrored
-image ``assets`` and the ``image_links`` of ingested articles only grow and are read as base plus deltas. ``archives`` rows can change (a widened
+image ``assets``, the ``image_links`` of ingested articles and the
+``image_arrivals`` of an image stream only grow and are read as base plus
+deltas. ``archives`` rows can change (a widened
 access level), so a delta row replaces the row of the same id from an
 earlier batch when read.
 """
@@ -41,6 +43,16 @@ ASSET_SCHEMA = T.StructType(
 #: Image links of ingested articles, whose bytes may be fetched only later.
 IMAGE_LINK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("image_url", T.StringType())])
 
+#: When an article first showed an image and when its bytes first came, as known after a batch.
+IMAGE_ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("image_url", T.StringType()),
+        T.StructField("object_key", T.StringType()),
+        T.StructField("wanted_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "archives": SCHEMAS["cms_archives"],
     "bodies": SCHEMAS["cms_bodies"],
@@ -50,6 +62,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "rejects": REJECT_SCHEMA,
     "assets": ASSET_SCHEMA,
     "image_links": IMAGE_LINK_SCHEMA,
+    "image_arrivals": IMAGE_ARRIVAL_SCHEMA,
 }
 
 
@@ -80,12 +93,7 @@ class CmsStore:
         self.base = base or {}
 
     def committed(self) -> list[int]:
-        folder = f"{self.root}/_commits"
-        done = []
-        for name in list_names(self.spark, folder):
-            if name.isdigit() and "_SUCCESS" in list_names(self.spark, f"{folder}/{name}"):
-                done.append(int(name))
-        return sorted(done)
+        return sorted(int(name) for name in list_names(self.spark, f"{self.root}/_commits") if name.isdigit())
 
     def _base(self, table: str) -> DataFrame:
         schema = STORE_SCHEMAS[table]
@@ -97,7 +105,10 @@ class CmsStore:
         if not batches:
             return None
         schema = T.StructType(STORE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType())])
-        paths = [f"{self.root}/{table}/batch={b}" for b in batches]
+        written = set(list_names(self.spark, f"{self.root}/{table}"))
+        paths = [f"{self.root}/{table}/batch={b}" for b in batches if f"batch={b}" in written]
+        if not paths:
+            return None
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
 
     def read(self, table: str, upto: int | None = None) -> DataFrame:
@@ -125,7 +136,7 @@ class CmsStore:
         return deltas.drop("batch")
 
     def commit(self, batch_id: int, deltas: dict[str, DataFrame]) -> bool:
-        """Write every table's delta for ``batch_id`` (empty when absent), then its marker.
+        """Write the given tables' deltas for ``batch_id``, then its marker.
 
         Returns False, writing nothing, when the batch is already committed.
         """
@@ -134,9 +145,11 @@ class CmsStore:
         for table, schema in STORE_SCHEMAS.items():
             df = deltas.get(table)
             if df is None:
-                df = self.spark.createDataFrame([], schema)
+                if f"batch={batch_id}" not in list_names(self.spark, f"{self.root}/{table}"):
+                    continue
+                df = self.spark.createDataFrame([], schema)  # an attempt that died had written rows
             out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             out.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
-        marker = self.spark.createDataFrame([(batch_id,)], "batch long")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{batch_id}")
+        fs, marker = _fs(self.spark, f"{self.root}/_commits/{batch_id}")
+        fs.create(marker, True).close()
         return True
