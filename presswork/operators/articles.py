@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presswork.functions.dates import parse_epoch
-from presswork.functions.html import parse_html
-from presswork.functions.rules import RuleBook, apply_field, listing_rows, matches
+from presswork.functions.html import Element, parse_html
+from presswork.functions.rules import RuleBook, SiteRule, apply_field, listing_rows, matches
 from presswork.functions.urls import authority
 from presswork.session import ensure_python_path
 
@@ -36,6 +36,24 @@ ARTICLE_OUT = T.StructType(
 )
 
 
+#: What a page's rule gives, in the order that reports name it.
+ARTICLE_FIELDS = ("date_text", "author", "body_html", "images")
+
+
+def extract_fields(root: Element, html: str, url: str, rule: SiteRule | None, rules: RuleBook) -> dict[str, object] | None:
+    """The ``ARTICLE_FIELDS`` of one parsed page by its rule; None for a listing page, which has list items but no body."""
+    fields = {name: rule.field_for(name, url) if rule else None for name in ("date", "author", "body", "images")}
+    bodies = matches(root, html, fields["body"]) if fields["body"] else []
+    if not bodies and listing_rows(root, rules.listing_of(url), url):
+        return None
+    return {
+        "date_text": apply_field(root, html, fields["date"], trim=True),
+        "author": apply_field(root, html, fields["author"], trim=True),
+        "body_html": bodies[0] if bodies else None,
+        "images": matches(root, html, fields["images"]) if fields["images"] else [],
+    }
+
+
 def _parse_articles(rules: RuleBook, carry: tuple[str, ...] = ()):
     by_id = rules.by_id()
 
@@ -65,25 +83,20 @@ def _parse_articles(rules: RuleBook, carry: tuple[str, ...] = ()):
                     batch.column("html").to_pylist(),
                 )
             ):
-                rule = by_id.get(rule_id)
                 html = html or ""
                 root = parse_html(html)
-                date_f = rule.field_for("date", url) if rule else None
-                author_f = rule.field_for("author", url) if rule else None
-                body_f = rule.field_for("body", url) if rule else None
-                images_f = rule.field_for("images", url) if rule else None
-                bodies = matches(root, html, body_f) if body_f else []
-                if not bodies and listing_rows(root, rules.listing_of(url), url):
+                rule = by_id.get(rule_id)
+                found = extract_fields(root, html, url, rule, rules)
+                if found is None:
                     continue
                 kept.append(row)
                 cols["url"].append(url)
                 cols["rule_id"].append(rule_id)
-                cols["date_candidates"].append(matches(root, html, date_f) if date_f else [])
-                cols["author_candidates"].append(matches(root, html, author_f) if author_f else [])
-                cols["date_text"].append(apply_field(root, html, date_f, trim=True))
-                cols["author"].append(apply_field(root, html, author_f, trim=True))
-                cols["body_html"].append(bodies[0] if bodies else None)
-                cols["images"].append(matches(root, html, images_f) if images_f else [])
+                for name in ("date", "author"):
+                    field = rule.field_for(name, url) if rule else None
+                    cols[f"{name}_candidates"].append(matches(root, html, field) if field else [])
+                for name, value in found.items():
+                    cols[name].append(value)
             out = pa.RecordBatch.from_pydict(cols, schema=schema)
             carried = [batch.column(c).take(pa.array(kept, pa.int64())) for c in carry]
             yield pa.RecordBatch.from_arrays([*out.columns, *carried], names=[*names, *carry])

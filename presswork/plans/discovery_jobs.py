@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from presswork.operators import articles as ar
 from presswork.operators import listing as ls
 from presswork.operators import pages as pg
+from presswork.operators import rule_changes as rc
+from presswork.operators import versions as vs
 from presswork.functions.rules import RuleBook
 from presswork.functions.urls import authority
 from presswork.session import cut_lineage, run_folder
@@ -215,6 +217,24 @@ def extract_article_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.extract_article_fields(Crawl(spark, data_dir).articles)
 
 
+def article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every article page that any fetch showed, not only the current one."""
+    c = Crawl(spark, data_dir)
+    fetches = ar.routed_pages(c.pages.where(pg.usable()), c.rules)
+    return vs.article_versions(ar.article_pass(fetches, c.rules, carry=("page_id", "fetched_at")))
+
+
+def dry_run_rule_change(spark: SparkSession, data_dir: str, candidate: DataFrame | None = None) -> DataFrame:
+    """What extraction from the current pages would gain or lose with the rule table ``candidate``.
+
+    By default that is the stored rules with looser class tests, as in
+    ``rule_changes.match_class_parts``. The stored rules are only read.
+    """
+    c = Crawl(spark, data_dir)
+    new = RuleBook.load(rc.match_class_parts(c.t.site_rules) if candidate is None else candidate)
+    return rc.compare_rules(c.snapshots, c.rules, new)
+
+
 def clean_extracted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.clean_extracted_fields(Crawl(spark, data_dir).articles)
 
