@@ -261,21 +261,24 @@ def incremental_cutoff(numbered: DataFrame, seen: DataFrame, enabled: bool = Tru
     Every entry of that page is kept, seen ones included; with no stored
     link, or with ``enabled=False``, every entry is kept. Adds ``seen``.
     """
+    return cutoff_flags(numbered, seen, enabled).where("kept").drop("kept")
+
+
+def cutoff_flags(numbered: DataFrame, seen: DataFrame, enabled: bool = True) -> DataFrame:
+    """All entries with ``seen``, whether their link is stored, and ``kept``, whether the cut-off keeps them.
+    """
     known = seen_articles(seen).select("source", F.col("url").alias("link"), F.lit(True).alias("seen"))
     flagged = numbered.join(known, ["source", "link"], "left").withColumn(
         "seen", F.coalesce(F.col("seen"), F.lit(False))
     )
     if not enabled:
-        return flagged
+        return flagged.withColumn("kept", F.lit(True))
     # One row per section: Spark broadcasts it when it measures it small (a
     # section table is configuration); otherwise AQE splits a hot section's
     # entries across tasks in the shuffle join.
     cuts = flagged.groupBy("section_no").agg(F.min(F.when(F.col("seen"), F.col("depth"))).alias("_cut"))
-    return (
-        flagged.join(cuts, "section_no")
-        .where(F.col("_cut").isNull() | (F.col("depth") <= F.col("_cut")))
-        .drop("_cut")
-    )
+    kept = F.col("_cut").isNull() | (F.col("depth") <= F.col("_cut"))
+    return flagged.join(cuts, "section_no").withColumn("kept", kept).drop("_cut")
 
 
 def snapshot_changes(parsed_fetches: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -304,6 +307,7 @@ def snapshot_changes(parsed_fetches: DataFrame, fetches: DataFrame) -> DataFrame
 
 __all__ = [
     "allowed_hosts",
+    "cutoff_flags",
     "dedupe_links",
     "entries",
     "filter_unseen",

@@ -99,12 +99,24 @@ class Crawl:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        """Walked entries with index and resolved link."""
-        return ls.resolve_links(ls.number_entries(self.walked, self.entries))
+        """Walked entries with index and resolved link, written once for all that read them."""
+        return cut_lineage(ls.resolve_links(ls.number_entries(self.walked, self.entries)))
 
-    @cached_property
+    @property
     def articles(self) -> DataFrame:
-        return cut_lineage(ar.article_pass(ar.routed_pages(self.snapshots, self.rules), self.rules))
+        """The extracted article of every current page; not written out, so nothing is kept that a job doesn't use."""
+        return self.articles_of(self.snapshot_ids)
+
+    @cached_property
+    def linked_articles(self) -> DataFrame:
+        """The extracted articles that some entry links to, by exact URL; no other page is parsed."""
+        linked = self.numbered.select(F.col("link").alias("url")).distinct()
+        return self.articles_of(self.snapshot_ids.join(linked, "url", "left_semi"))
+
+    def articles_of(self, ids: DataFrame) -> DataFrame:
+        """The extracted articles of some current pages, given as in ``snapshots_of``."""
+        routed = ar.routed_pages(ids, self.rules)
+        return ar.article_pass(ar.routed_pages(self.snapshots_of(routed), self.rules), self.rules)
 
 
 def latest_page_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +271,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_listing_context(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Crawl(spark, data_dir)
     numbered = ar.listing_dates(c.numbered, c.rules)
-    attached = ar.attach_listing(c.articles, c.snapshot_ids, numbered, c.rules)
+    attached = ar.attach_listing(c.linked_articles, c.snapshot_ids, numbered, c.rules)
     return attached.select("url", "article_url", "title", "block_type", "index", "create_time")
 
 
@@ -267,5 +279,5 @@ def prepare_cms_records(spark: SparkSession, data_dir: str, run_time: int | None
     c = Crawl(spark, data_dir)
     run_time = int(time.time()) if run_time is None else run_time
     numbered = ar.listing_dates(c.numbered, c.rules)
-    attached = ar.attach_listing(c.articles, c.snapshot_ids, numbered, c.rules)
+    attached = ar.attach_listing(c.linked_articles, c.snapshot_ids, numbered, c.rules)
     return ar.prepare_records(attached, run_time)

@@ -80,6 +80,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)]
 
 
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step."""
+    fs, marker = _fs(spark, path)
+    fs.create(marker, True).close()
+
+
 class CmsStore:
     """Archives, bodies, tag postings, tag names, seen URLs, rejects and image assets at ``root``.
 
@@ -150,6 +156,5 @@ class CmsStore:
                 df = self.spark.createDataFrame([], schema)  # an attempt that died had written rows
             out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             out.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
-        fs, marker = _fs(self.spark, f"{self.root}/_commits/{batch_id}")
-        fs.create(marker, True).close()
+        put_marker(self.spark, f"{self.root}/_commits/{batch_id}")
         return True
