@@ -94,5 +94,6 @@ def test_the_state_is_replaced_at_once(spark, small_dir):
     spark.range(3).write.parquet(f"{root}/99999999-unfinished/archives")  # a writer that died
     sj.repair_cms_state(spark, small_dir, root)
     snapshots = Snapshots(spark, root, {})
-    first, second = ([snapshots.read(v)[f"removed_{name}"].count() for name in ("archives", "bodies", "tag_postings")] for v in snapshots.versions())
-    assert sum(first) > 0 == sum(second)
+    stored = Tables(spark, small_dir).tag_postings.count()
+    first, second = (snapshots.read(v)["tag_postings"].count() for v in snapshots.versions())
+    assert stored < first == second  # some postings were missing
