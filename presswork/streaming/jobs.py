@@ -9,12 +9,13 @@
 * ``start_feed_merge`` merges each micro-batch of feed records into a
   ``CmsStore`` with ``foreachBatch``; the store's batch markers make the
   commit of all tables atomic and a replay a no-op.
-* ``start_page_ingest`` lands each micro-batch of fetched pages in a page
-  log inside the store, parses that batch's listing pages once into a
-  listing log, and runs the incremental ingest over the logs, so an article
-  page and the listing that finds it may arrive in any order. Snapshots are
-  kept as one row per URL, updated from each batch's page metadata, and
-  only pages of newly found links are read whole and extracted. The
+* ``start_page_ingest`` lands each micro-batch of fetched pages inside the
+  store, parses that batch's listing pages once, and runs the incremental
+  ingest, so an article page and the listing that finds it may arrive in any
+  order. Three tables carry what later batches need: one row per URL for its
+  current fetch, the parsed listing of each current listing page, and the
+  pages that still wait, for a listing that links to them or for a body to be
+  stored. A batch reads these and its own pages, never all that came before. The
   incremental cut-off uses the seen set as it stood when the stream began,
   so a crawl spread over many batches does not cut itself short.
 """
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from presswork.functions.rules import RuleBook
+from presswork.operators import articles as ar
 from presswork.operators import listing as ls
 from presswork.operators import pages as pg
 from presswork.plans.discovery_jobs import Crawl
@@ -146,9 +148,8 @@ class _LoggedCrawl(Crawl):
 
     Snapshots come from the stream's per-URL snapshot state (no HTML is
     read for them), listing pages from its parsed listings of those
-    snapshots, each fetch parsed once in the batch that brought it, and only
-    the pages of newly discovered links have their HTML read, for
-    extraction.
+    snapshots, each fetch parsed once in the batch that brought it, and
+    articles from the pages that still wait.
     """
 
     def __init__(
@@ -197,11 +198,6 @@ def _logged(
     return spark.read.schema(schema).parquet(*[f"{root}/batch={b}" for b in sorted(keep)])
 
 
-def page_log(spark: SparkSession, store: CmsStore, upto: int) -> DataFrame:
-    """Pages landed by committed batches and by batch ``upto`` itself, with their ``usable`` flag."""
-    return _logged(spark, store, "_pages", PAGE_LOG_SCHEMA, upto)
-
-
 def listing_log(spark: SparkSession, store: CmsStore, upto: int, after: int | None = None) -> DataFrame:
     """Parsed listing fetches of committed batches and of batch ``upto`` itself (only after ``after``)."""
     return _logged(spark, store, "_listings", ls.LISTING_OUT, upto, after)
@@ -228,6 +224,30 @@ def update_listing_state(spark: SparkSession, store: CmsStore, batch_id: int, st
     return spark.read.schema(ls.LISTING_OUT).parquet(folder)
 
 
+def update_waiting_pages(
+    spark: SparkSession, store: CmsStore, batch_id: int, state: DataFrame, rules: RuleBook, sources: DataFrame
+) -> DataFrame:
+    """Write and return the pages that an article may still be stored from, as of batch ``batch_id``.
+
+    These are the pages that came since the latest committed batch, and of
+    those that it kept the ones whose URL some source (``sources``) has not
+    stored yet. Only current fetches (``state``) with an article rule count.
+    """
+    done = set(store.committed())
+    earlier = [b for b in _batches(spark, store, "_waiting") if b in done and b < batch_id]
+    after = earlier[-1] if earlier else None
+    pages = _logged(spark, store, "_pages", PAGE_LOG_SCHEMA, batch_id, after)
+    if after is not None:
+        kept = spark.read.schema(PAGE_LOG_SCHEMA).parquet(f"{store.root}/_waiting/batch={after}")
+        seen = store.read("seen").where(F.col("kind") == "article").join(sources, "source", "left_semi")
+        stored = seen.groupBy("url").agg(F.count_distinct("source").alias("n")).where(F.col("n") == sources.distinct().count())
+        pages = kept.join(stored, "url", "left_anti").unionByName(pages)
+    current = ar.routed_pages(state.where(F.col("page_id").isNotNull()), rules)
+    folder = f"{store.root}/_waiting/batch={batch_id}"
+    pages.join(current.select("page_id"), "page_id", "left_semi").select(*PAGE_LOG_SCHEMA.names).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(PAGE_LOG_SCHEMA).parquet(folder)
+
+
 SNAPSHOT_STATE_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -294,7 +314,8 @@ def start_page_ingest(
     # store's batches are this stream's batch ids, so that is its base state.
     start_seen = store.read("seen", upto=-1)
 
-    rules = Crawl(spark, data_dir).rules
+    config = Crawl(spark, data_dir)
+    rules, sources = config.rules, config.t.crawl_sections.select("source")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         bid = int(batch_id)
@@ -303,7 +324,8 @@ def start_page_ingest(
         log_batch(store, batch, bid, rules)
         state = update_snapshot_state(spark, store, bid)
         listings = update_listing_state(spark, store, bid, state)
-        crawl = _LoggedCrawl(spark, data_dir, page_log(spark, store, bid), listings, state)
+        waiting = update_waiting_pages(spark, store, bid, state, rules, sources)
+        crawl = _LoggedCrawl(spark, data_dir, waiting, listings, state)
         ingest_batch(
             store, int(batch_id), crawl, crawl.t.channels, crawl.t.image_blobs, int(time.time()), cutoff_seen=start_seen
         )
@@ -323,4 +345,5 @@ __all__ = [
     "start_page_ingest",
     "update_listing_state",
     "update_snapshot_state",
+    "update_waiting_pages",
 ]
