@@ -203,8 +203,20 @@ def ingest_deltas(
     links, discovery_rejects = discover(c, seen, cutoff, cutoff_seen)
     links = cut_lineage(links)
     records = cut_lineage(ar.apply_field_hooks(crawled_records(c, links), hooks))
+    deltas = record_deltas(store, c, records, channels, blobs, run_time, backfill)
+    deltas["rejects"] = deltas["rejects"].unionByName(reject_rows(discovery_rejects, "discovery"))
+    return deltas, links, records
+
+
+def record_deltas(
+    store: CmsStore, c: Crawl, records: DataFrame, channels: DataFrame, blobs: DataFrame, run_time: int, backfill: bool = False
+) -> dict[str, DataFrame]:
+    """What extracted ``records`` add to ``store``: merged tables, seen URLs, origins, images and rejects.
+
+    ``records`` are shaped as by ``crawled_records`` and already written out.
+    """
     merged = merge_deltas(store, records, channels, run_time, backfill)
-    fresh = merged.pop("_new_bodies")
+    fresh = merged["_new_bodies"]
     requested = records.select("url", "link", "article_url", "source").join(
         fresh.select("article_url").distinct(), "article_url", "left_semi"
     )
@@ -224,12 +236,10 @@ def ingest_deltas(
     deltas["seen"] = merged["seen"].unionByName(seen_requested).unionByName(seen_images).distinct()
     deltas["assets"] = images["assets"]
     deltas["image_links"] = image_links
-    deltas["rejects"] = (
-        merged["rejects"]
-        .unionByName(reject_rows(discovery_rejects, "discovery"))
-        .unionByName(images["rejects"])
-    )
-    return deltas, links, records
+    deltas["rejects"] = merged["rejects"].unionByName(images["rejects"])
+    origins = [merged[f"_new_{part}"].select("id", "seq", F.lit(part).alias("part")) for part in ("archives", "bodies")]
+    deltas["origins"] = origins[0].unionByName(origins[1]).join(records.select("seq", "url", "article_url"), "seq")
+    return deltas
 
 
 def ingest_articles_batch(

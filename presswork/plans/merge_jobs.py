@@ -111,7 +111,9 @@ def merge_deltas(
 
     The stored state (archives, bodies, postings, tags) is read afresh from
     the store, so each batch sees the result of the ones before it. Extra
-    columns of ``feed`` are ignored.
+    columns of ``feed`` are ignored. Besides the tables' deltas there are
+    ``_new_archives``, ``_new_bodies`` and ``_outcomes`` as in ``MergePlan``,
+    which a store doesn't keep.
     """
     archives = store.read("archives")
     bodies = store.read("bodies")
@@ -135,6 +137,8 @@ def merge_deltas(
             F.col("seq").cast("string").alias("ref"),
         ),
         "_new_bodies": fresh,
+        "_new_archives": plan.new_archives(),
+        "_outcomes": plan.outcomes(),
     }
 
 
@@ -152,9 +156,7 @@ def merge_batch(
     """
     if batch_id in store.committed():
         return False
-    deltas = merge_deltas(store, feed, channels, run_time, backfill)
-    deltas.pop("_new_bodies")
-    return store.commit(batch_id, deltas)
+    return store.commit(batch_id, merge_deltas(store, feed, channels, run_time, backfill))
 
 
 def store_result(store: CmsStore) -> DataFrame:

@@ -8,9 +8,9 @@ folders. One listing of the markers tells which batches count. A batch id that a
 replayed micro-batch a no-op.
 
 ``bodies``, ``tag_postings``, ``tags``, ``seen``, ``rejects``, the mirrored
-image ``assets``, the ``image_links`` of ingested articles and the
-``image_arrivals`` of an image stream only grow and are read as base plus
-deltas. ``archives`` rows can change (a widened
+image ``assets``, the ``image_links`` of ingested articles, the
+``image_arrivals`` of an image stream and the ``origins`` and ``edits`` of
+articles only grow and are read as base plus deltas. ``archives`` rows can change (a widened
 access level), so a delta row replaces the row of the same id from an
 earlier batch when read.
 """
@@ -53,6 +53,19 @@ IMAGE_ARRIVAL_SCHEMA = T.StructType(
     ]
 )
 
+#: The crawled page that each archive and each body came from (``part`` is ``archives`` or ``bodies``).
+ORIGIN_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("part", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("article_url", T.StringType()),
+    ]
+)
+
+#: Later versions of stored bodies; the latest one counts.
+EDIT_SCHEMA = T.StructType(SCHEMAS["cms_bodies"].fields + [T.StructField("updatetime", T.LongType())])
+
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "archives": SCHEMAS["cms_archives"],
     "bodies": SCHEMAS["cms_bodies"],
@@ -63,6 +76,8 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "assets": ASSET_SCHEMA,
     "image_links": IMAGE_LINK_SCHEMA,
     "image_arrivals": IMAGE_ARRIVAL_SCHEMA,
+    "origins": ORIGIN_SCHEMA,
+    "edits": EDIT_SCHEMA,
 }
 
 
@@ -134,6 +149,20 @@ class CmsStore:
         changed = deltas.groupBy("id").agg(F.max_by(F.struct(*cols), "batch").alias("_row")).select("_row.*")
         return base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
 
+    def current_bodies(self) -> DataFrame:
+        """All bodies with their ``updatetime`` (null if never edited), each in its latest version."""
+        edits = self.read("edits")
+        latest = edits.groupBy("id").agg(F.max("updatetime").alias("updatetime"))
+        edited = edits.join(latest, ["id", "updatetime"]).select(*EDIT_SCHEMA.names)
+        untouched = self.read("bodies").join(latest, "id", "left_anti")
+        return untouched.withColumn("updatetime", F.lit(None).cast("long")).unionByName(edited)
+
+    def batches_of(self, table: str) -> DataFrame:
+        """The rows that batches wrote to ``table``, each with its ``batch``."""
+        deltas = self._deltas(table, self.committed())
+        schema = T.StructType(STORE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType())])
+        return self.spark.createDataFrame([], schema) if deltas is None else deltas
+
     def read_batch(self, table: str, batch_id: int) -> DataFrame:
         """What committed batch ``batch_id`` wrote to ``table`` (empty if it is not committed)."""
         deltas = self._deltas(table, [batch_id] if batch_id in self.committed() else [])
