@@ -24,7 +24,7 @@ from presswork.plans.ingest_jobs import record_deltas
 from presswork.plans.merge_jobs import _base_state
 from presswork.session import cut_lineage, run_folder
 from presswork.sources.store import CmsStore
-from presswork.sources.tables import SCHEMAS
+from presswork.sources.tables import SCHEMAS, read_table
 
 Hooks = dict[str, Callable[[Column], Column]]
 
@@ -121,7 +121,7 @@ def replay_crawl_runs(spark: SparkSession, data_dir: str, run_time: int | None =
     they are equivalent (``link_key``) to one that is.
     """
     store = CmsStore(spark, root or run_folder(spark, "crawl_replay"))
-    runs = spark.read.parquet(f"{data_dir}/crawl_runs.parquet").orderBy("started_at", "run_id").collect()  # one row per crawl ever started
+    runs = read_table(spark, data_dir, "crawl_runs").orderBy("started_at", "run_id").collect()  # one row per crawl ever started
     for number, run in enumerate(runs):
         if number in store.committed():
             continue

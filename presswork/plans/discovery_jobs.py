@@ -22,7 +22,8 @@ from presswork.operators import versions as vs
 from presswork.functions.rules import RuleBook
 from presswork.functions.urls import authority
 from presswork.session import cut_lineage, run_folder
-from presswork.sources.sinks import write_rejects
+from presswork.sources import archives as wa
+from presswork.sources.sinks import reject_rows, write_rejects
 from presswork.sources.tables import Tables
 
 
@@ -119,6 +120,22 @@ class Crawl:
         return ar.article_pass(ar.routed_pages(self.snapshots_of(routed), self.rules), self.rules)
 
 
+def import_page_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Pages of delivered archives, one per chain of redirects.
+
+    Writes ``crawl_pages`` and ``image_blobs`` tables that the other jobs read,
+    and the damaged records as ``rejects``, into ``root``, by default a new folder.
+    """
+    root = root or run_folder(spark, "imported_archives")
+    responses = cut_lineage(wa.archive_responses(Tables(spark, data_dir).page_archives))
+    pages = cut_lineage(wa.archived_pages(responses))
+    wa.as_crawl_pages(pages).write.parquet(f"{root}/crawl_pages.parquet")
+    wa.archived_images(responses).write.parquet(f"{root}/image_blobs.parquet")
+    damaged = responses.where("problem is not null").select(F.col("archive_id").alias("url"), F.col("problem").alias("reason"), F.col("offset").alias("ref"))
+    reject_rows(damaged, "archive").write.parquet(f"{root}/rejects.parquet")
+    return pages
+
+
 def latest_page_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crawl(spark, data_dir).snapshot_ids
 

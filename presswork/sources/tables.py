@@ -71,6 +71,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("content", T.BinaryType()),
         ]
     ),
+    "page_archives": T.StructType(
+        [
+            T.StructField("archive_id", T.LongType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
+    "crawl_runs": T.StructType(
+        [T.StructField("run_id", T.LongType()), T.StructField("started_at", T.TimestampType())]
+    ),
     "seen_urls": T.StructType(
         [
             T.StructField("source", T.StringType()),
