@@ -278,8 +278,3 @@ def bodies_to_store(new_bodies: DataFrame) -> DataFrame:
 def seen_from_bodies(new_bodies: DataFrame) -> DataFrame:
     """Seen rows for article URLs whose body was just stored."""
     return new_bodies.select("source", F.lit("article").alias("kind"), F.col("article_url").alias("url"))
-
-
-def record_seen(seen: DataFrame, new_bodies: DataFrame) -> DataFrame:
-    """The seen set without repeats, extended by the URLs of newly stored bodies."""
-    return seen.select("source", "kind", "url").unionByName(seen_from_bodies(new_bodies)).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from presswork.operators import feed as fd
 from presswork.operators import merge as mg
 from presswork.session import cut_lineage, run_folder
+from presswork.sources.seen import SeenSet
 from presswork.sources.store import CmsStore
 from presswork.sources.tables import Tables
 
@@ -86,9 +87,16 @@ def update_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return mg.tag_index(all_postings, t.cms_tags.unionByName(new_tags))
 
 
-def record_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_seen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the URLs of newly stored bodies to the seen set at ``root``, and return the whole set.
+
+    By default ``root`` is a new folder, which first takes the stored URLs.
+    """
     t, plan = _plan(spark, data_dir)
-    return mg.record_seen(t.seen_urls, plan.new_bodies())
+    seen = SeenSet(spark, root or run_folder(spark, "seen"))
+    seen.add(t.seen_urls)
+    seen.add(mg.seen_from_bodies(plan.new_bodies()))
+    return seen.read()
 
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
