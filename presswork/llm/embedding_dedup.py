@@ -9,6 +9,8 @@ precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,11 +30,10 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small.astype(np.float32), scale, np.linalg.norm(unit - small * scale[:, None], axis=1)
 
 
-def similar_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of all pairs of rows with cosine of at least ``threshold``."""
+def similar_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of all pairs of rows with cosine of at least ``threshold``, some at a time."""
     a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
     (p, s, e), (q, t, f) = quantise(a), quantise(b)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i in range(0, len(a), BLOCK):
         for j in range(0, len(b), BLOCK):
             m, n = slice(i, i + BLOCK), slice(j, j + BLOCK)
@@ -44,9 +45,7 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nd
             for k in range(0, len(x), 1 << 18):
                 u, v = x[k : k + (1 << 18)], y[k : k + (1 << 18)]
                 same = np.einsum("ij,ij->i", a[u], b[v]) >= threshold
-                left.append(u[same])
-                right.append(v[same])
-    return np.concatenate(left), np.concatenate(right)
+                yield u[same], v[same]
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -64,23 +63,18 @@ def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(threshold: float):
     def compare(pair: pa.Table) -> pa.Table:
         """Links of two tiles: for each vector the number of linked ones, and one vector it is connected with."""
-        side = pair.column("side").to_numpy()
+        side, keys, copies = (pair.column(c).to_numpy() for c in ("side", "key", "copies"))
         vectors = np.stack(pair.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)
-        nodes, copies = pair.column("node").to_numpy(), pair.column("copies").to_numpy()
         first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        if len(second):
-            a, b = similar_pairs(vectors[first], vectors[second], threshold)
-            a, b = first[a], second[b]
-        else:
-            a, b = similar_pairs(vectors, vectors, threshold)
-            a, b = a[a < b], b[a < b]
-        links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+        alone = not len(second)
+        second = first if alone else second
+        links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        for a, b in similar_pairs(vectors[first], vectors[second], threshold):
+            a, b = (first[a[a < b]], second[b[a < b]]) if alone else (first[a], second[b])
+            links += (np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))).astype(np.int64)
+            root = _roots(len(keys), root[a], root[b])[root]
         used = np.flatnonzero(links)
-        by_node = np.argsort(nodes, kind="stable")
-        place = np.empty(len(nodes), np.int64)
-        place[by_node] = np.arange(len(nodes))
-        root = nodes[by_node[_roots(len(nodes), place[a], place[b])[place[used]]]]
-        return pa.table({"node": nodes[used], "links": links[used].astype(np.int64), "root": root})
+        return pa.table({"key": keys[used], "links": links[used], "root": keys[root[used]]})
 
     return compare
 
@@ -92,25 +86,26 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     least ``threshold``. ``component_id`` is the smallest id reachable by
     links and ``kept`` marks it. Vectors that are null, empty, zero or hold
     null, infinite or NaN components link with nothing, and vectors of
-    different lengths don't link. Equal vectors are compared once. Repeated
-    ids count as separate vectors of one name.
+    different lengths don't link. Equal vectors are compared once. Vectors
+    that share an id stay separate vectors, each with a row of its own.
     """
     value = F.col("embedding")
     sound = F.coalesce(F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(value, lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", F.when(sound, F.xxhash64(value)).alias("key"), value)
     classes = cut_lineage(
-        rows.where("key is not null and vec_id is not null").groupBy("key").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.any_value("embedding").alias("embedding"))
+        rows.where("key is not null and vec_id is not null").groupBy("key").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.any_value("embedding").alias("embedding"))
     )
     tiles = {r.width: 1 + (r.n - 1) // TILE for r in classes.groupBy(F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("n")).collect()}
     count = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in tiles.items() for x in kv]), F.size("embedding")), F.lit(1)) if tiles else F.lit(1)
     tile = F.pmod(F.xxhash64("key", F.lit(1)), count).cast("int")
     dealt = classes.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))))
     dealt = dealt.select(
-        F.size("embedding").alias("width"), F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), (F.col("tile") > F.col("other")).cast("int").alias("side"), "node", "copies", "embedding"
+        F.size("embedding").alias("width"), F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), (F.col("tile") > F.col("other")).cast("int").alias("side"), "key", "copies", "embedding"
     )
-    linked = cut_lineage(dealt.groupBy("width", "a", "b").applyInArrow(_compare(threshold), "node long, links long, root long"))
-    components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    out = classes.select("key", "node", "copies").join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(components, "node", "left")
-    out = rows.drop("embedding").join(out, "key", "left")
-    component = F.coalesce("component", "node", "vec_id")
+    linked = cut_lineage(dealt.groupBy("width", "a", "b").applyInArrow(_compare(threshold), "key long, links long, root long"))
+    components = connected_components(linked.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")
+    out = classes.select("key", "first_id", "copies").join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left").join(components, "key", "left")
+    smallest = out.where("component is not null").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    out = rows.drop("embedding").join(out.join(smallest, "component", "left"), "key", "left")
+    component = F.coalesce("smallest", "first_id", "vec_id")
     return out.select("vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,24 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_vectors_that_share_an_id_are_linked_apart(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [1.0, 0.01])]
+    got = sorted(tuple(r) for r in embedding_dedup.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect())
+    assert got == [(1, 0, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
+
+
+def test_a_tile_of_similar_vectors_needs_no_memory_for_its_pairs():
+    n = 5000
+    vectors = 1 + np.random.default_rng(2).normal(scale=0.01, size=(n, 8))
+    columns = {"side": np.zeros(n, np.int32), "key": np.arange(n)[::-1].copy(), "copies": np.full(n, 2), "embedding": pa.array(vectors.tolist())}
+    tracemalloc.start()
+    out = embedding_dedup._compare(0.95)(pa.table(columns)).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out["links"] == [2 * (n - 1)] * n and len(set(out["root"])) == 1
+    assert peak < 400 << 20  # the pairs alone would take as much again
+
+
 def test_short_items_are_found_in_long_documents(spark):
     item, long = prose(1, 20), prose(2, 3000)
     most, half = long[:90] + item[:18] + long[90:], long[:50] + item[:10] + long[50:]
