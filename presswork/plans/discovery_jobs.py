@@ -18,9 +18,10 @@ from presswork.operators import articles as ar
 from presswork.operators import listing as ls
 from presswork.operators import pages as pg
 from presswork.operators import rule_changes as rc
+from presswork.operators import rule_learning as rl
 from presswork.operators import versions as vs
 from presswork.functions.rules import RuleBook
-from presswork.functions.urls import authority
+from presswork.functions.urls import authority, link_key
 from presswork.session import cut_lineage, run_folder
 from presswork.sources import archives as wa
 from presswork.sources.sinks import reject_rows, write_rejects
@@ -264,6 +265,27 @@ def dry_run_rule_change(spark: SparkSession, data_dir: str, candidate: DataFrame
     return rc.compare_rules(c.snapshots, c.rules, new)
 
 
+def learn_site_rules(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Learn an article rule for every site that the listings link to, and extract its articles' bodies with it.
+
+    Writes the rules as a ``site_rules`` table, with the stored listing rules,
+    and the hosts without one as ``hosts_without_rule`` into ``root``, by default a new folder. The stored article
+    rules are not used.
+    """
+    root = root or run_folder(spark, "learned_rules")
+    c = Crawl(spark, data_dir)
+    linked = c.resolved.select(link_key(F.col("link")).alias("key")).distinct()
+    articles = cut_lineage(c.snapshot_ids.withColumn("key", link_key(F.col("url"))).join(linked, "key", "left_semi"))
+    rules = cut_lineage(rl.learn_site_rules(c.snapshots_of(articles)))
+    table = f"{root}/site_rules.parquet"
+    rules.unionByName(c.t.site_rules.where("kind = 'listing'")).write.parquet(table)
+    hosts = articles.select(authority(F.col("url")).alias("host")).distinct()
+    hosts.join(rules.select(F.explode("hosts").alias("host")), "host", "left_anti").write.parquet(f"{root}/hosts_without_rule.parquet")
+    learned = RuleBook.load(spark.read.schema(c.t.site_rules.schema).parquet(table))
+    found = ar.article_pass(ar.routed_pages(c.snapshots_of(articles), learned), learned)
+    return articles.select("url").join(found.select("url", "rule_id", "body_html"), "url", "left")
+
+
 def clean_extracted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.clean_extracted_fields(Crawl(spark, data_dir).articles)
 
