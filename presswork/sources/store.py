@@ -17,6 +17,8 @@ earlier batch when read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,9 +108,12 @@ class CmsStore:
 
     ``base`` maps table names to the state before the first batch (for
     example the tables of an existing CMS); missing tables start empty.
+    After every ``fold_every`` batches, what they hold is written once more
+    as one, so a long stream doesn't read more and more small files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None, fold_every: int = 50):
+        self.fold_every = fold_every
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base or {}
@@ -126,11 +131,35 @@ class CmsStore:
         if not batches:
             return None
         schema = T.StructType(STORE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType())])
-        written = set(list_names(self.spark, f"{self.root}/{table}"))
+        folder, parts = f"{self.root}/_folded/{table}", []
+        done = self.committed()
+        folds = [int(n) for n in list_names(self.spark, folder) if n.isdigit()]
+        last = max((f for f in folds if set(batches).issuperset(b for b in done if b <= f)), default=None)
+        if last is not None:
+            parts.append(self.spark.read.schema(schema).parquet(f"{folder}/rows-{last}"))
+            batches = [b for b in batches if b > last]
+        written = set(list_names(self.spark, f"{self.root}/{table}")) if batches else set()
         paths = [f"{self.root}/{table}/batch={b}" for b in batches if f"batch={b}" in written]
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        if paths:
+            parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def fold(self) -> None:
+        """Write what all batches so far hold of each table as one part; later reads take that instead of them.
+
+        Image bytes stay where they are. The batches' own files are kept.
+        """
+        done = self.committed()
+        for table in STORE_SCHEMAS:
+            rows = self._deltas(table, done)
+            if rows is None or table == "assets":
+                continue
+            if table == "archives":
+                rows = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "batch").alias("_row")).select("_row.*")
+            folder = f"{self.root}/_folded/{table}"
+            if str(done[-1]) not in list_names(self.spark, folder):
+                rows.write.mode("overwrite").parquet(f"{folder}/rows-{done[-1]}")
+                put_marker(self.spark, f"{folder}/{done[-1]}")
 
     def read(self, table: str, upto: int | None = None) -> DataFrame:
         """The table as of the last committed batch (or of batch ``upto``)."""
@@ -186,4 +215,6 @@ class CmsStore:
             out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             out.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
         put_marker(self.spark, f"{self.root}/_commits/{batch_id}")
+        if len(self.committed()) % self.fold_every == 0:
+            self.fold()
         return True
