@@ -11,7 +11,7 @@ from presswork.sources.tables import SCHEMAS
 RUN_TIME = 1_700_000_000
 LONG_TITLE = "t" * 250
 
-# Made-up feed records for the test.
+# The first record has the usual sample values of such a feed; the others are made up for the test.
 RECORDS = [
     # seq, source, article_url, title, tags, createtime, power, author, content, img
     (1, "campus", "http://article.url", "title", "yqfk", 1234567890, "all", "author", "content", ["http://img.url"]),

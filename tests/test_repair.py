@@ -56,11 +56,9 @@ def made_up_state(spark):
         row = dict.fromkeys(SCHEMAS["cms_archives"].fieldNames(), "") | dict.fromkeys(["channel_id", "model_id", "weigh", "views", "comments", "likes", "dislikes"], number)
         return row | {"id": number, "channel_id": 1, "title": title, "tags": tags, "power": power, "createtime": createtime, "publishtime": 0}
 
-    archives = [
-        archive(5, "t", "a,a", "student"), archive(3, "t", "a,a", "student"), archive(9, "t", "a,a", "student"),
-        archive(4, "u", "new, a", "teacher", None), archive(7, "u", "new, a", "all", None),
-        archive(8, "T", "a", "all"), archive(2, "v", "a,"),
-    ]
+    archives = [archive(number, "t", "a,a", "student") for number in (5, 3, 9)]
+    archives += [archive(4, "u", "new, a", "teacher", None), archive(7, "u", "new, a", "all", None)]
+    archives += [archive(8, "T", "a"), archive(2, "v", "a,")]
     bodies = [(3, "", "x", 0), (5, "five", "x", 0), (9, "nine", "x", 0), (4, "four", "y", 2), (8, None, "z", 0), (77, "orphan", "z", 0), (2, "two", "", 0)]
     postings = [(1, 3, 6, 1), (1, 5, 2, 0), (2, 4, 9, 1), (2, 2, 1, 0), (1, 77, 3, 0), (3, 2, 1, 1)]
     rows = {"archives": archives, "bodies": bodies, "tag_postings": postings, "tags": [(1, "a"), (2, " a"), (3, ""), (6, "a")]}
