@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from presswork.functions.batches import few_pages
 from presswork.functions.dates import parse_epoch
 from presswork.functions.html import Element, parse_html
 from presswork.functions.rules import RuleBook, SiteRule, apply_field, listing_rows, matches
@@ -73,7 +74,7 @@ def _parse_articles(rules: RuleBook, carry: tuple[str, ...] = ()):
                 ("images", pa.list_(pa.string())),
             ]
         )
-        for batch in batches:
+        for batch in few_pages(batches):
             cols = {n: [] for n in names}
             kept = []
             for row, (url, rule_id, html) in enumerate(
