@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pyarrow as pa
 
 from presswork.functions.batches import few_pages
@@ -38,3 +41,7 @@ def test_articles_leave_a_step_a_few_pages_at_a_time():
     found = list(ar._parse_articles(RULES)([batch]))
     assert len(found) == 5
     assert [body for b in found for body in b.column("body_html").to_pylist()] == BODIES
+
+
+def test_workers_that_resolve_links_load_no_pandas():
+    subprocess.run([sys.executable, "-c", "import sys, presswork.functions.urls; assert 'pandas' not in sys.modules"], check=True)
