@@ -10,6 +10,7 @@ import pyarrow as pa
 from presswork.functions.batches import few_pages
 from presswork.functions.rules import FieldRule, RuleBook, SiteRule
 from presswork.operators import articles as ar
+from presswork.operators import listing as ls
 
 
 def field(name, path, mode="text"):
@@ -45,3 +46,8 @@ def test_articles_leave_a_step_a_few_pages_at_a_time():
 
 def test_workers_that_resolve_links_load_no_pandas():
     subprocess.run([sys.executable, "-c", "import sys, presswork.functions.urls; assert 'pandas' not in sys.modules"], check=True)
+
+
+def test_listings_leave_a_step_a_few_pages_at_a_time():
+    found = list(ls._parse_listings(RULES)([pages(url=["http://list.test/"] * 5, page_id=list(range(5)))]))
+    assert [b.column("page_id").to_pylist() for b in found] == [[n] for n in range(5)]
