@@ -11,6 +11,7 @@ from presswork.functions.batches import few_pages
 from presswork.functions.rules import FieldRule, RuleBook, SiteRule
 from presswork.operators import articles as ar
 from presswork.operators import listing as ls
+from presswork.operators import rule_learning as rl
 
 
 def field(name, path, mode="text"):
@@ -44,10 +45,16 @@ def test_articles_leave_a_step_a_few_pages_at_a_time():
     assert [body for b in found for body in b.column("body_html").to_pylist()] == BODIES
 
 
-def test_workers_that_resolve_links_load_no_pandas():
-    subprocess.run([sys.executable, "-c", "import sys, presswork.functions.urls; assert 'pandas' not in sys.modules"], check=True)
+def test_listings_leave_a_step_a_few_pages_at_a_time_with_their_carried_columns():
+    batch = pages(url=["http://list.test/"] * 5, page_id=list(range(5)), fetched=[n * 10 for n in range(5)])
+    found = list(ls._parse_listings(RULES, ("fetched",))([batch]))
+    assert [(b.column("page_id").to_pylist(), b.column("fetched").to_pylist()) for b in found] == [([n], [n * 10]) for n in range(5)]
+
 
+def test_votes_leave_a_step_a_few_pages_at_a_time():
+    found = list(rl._vote([pages(host=["site.test"] * 5, folder=[""] * 5)]))
+    assert [b.column("size").to_pylist() for b in found] == [[600_001]] * 5
 
-def test_listings_leave_a_step_a_few_pages_at_a_time():
-    found = list(ls._parse_listings(RULES)([pages(url=["http://list.test/"] * 5, page_id=list(range(5)))]))
-    assert [b.column("page_id").to_pylist() for b in found] == [[n] for n in range(5)]
+
+def test_workers_that_resolve_links_load_no_pandas():
+    subprocess.run([sys.executable, "-c", "import sys, presswork.functions.urls; assert 'pandas' not in sys.modules"], check=True)
