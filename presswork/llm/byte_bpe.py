@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: How texts are cut before byte pairs are merged: the pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES, KEPT_PREFIXES, KEPT_LENGTH = 800_000, 800_000, 64
+KEPT_PIECES, KEPT_PREFIXES, KEPT_NEIGHBOURS, KEPT_LENGTH = 100_000, 200_000, 1 << 17, 64
 
 
 class Vocabulary:
@@ -33,7 +33,7 @@ class Vocabulary:
         self.tokens = pa.array(map({rank: token for token, rank in self.ranks.items()}.get, range(max(self.ranks.values()) + 1)), pa.large_binary())
         self.longest = max(map(len, self.ranks))
         self.parts = lru_cache(maxsize=None)(self._parts)
-        self.adjacent = lru_cache(maxsize=1 << 18)(self._adjacent)
+        self.adjacent = lru_cache(maxsize=KEPT_NEIGHBOURS)(self._adjacent)
 
     def _parts(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge, the last one, makes this token."""
@@ -117,14 +117,17 @@ class PieceIds(dict):
 
     All pieces share one store of prefixes, ``last``, which holds every
     shorter prefix of each prefix in it. So a new piece is worked out only
-    from where it departs from those before. Both stores are emptied when
-    full, and very long pieces get a table of their own.
+    from where it departs from those before; that store is emptied when full.
+    Pieces not met while ``KEPT_PIECES`` others were are forgotten, so that
+    a worker that encodes for long, or then does other work, holds little.
+    Very long pieces get a table of their own and aren't kept.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
         self.pattern = regex.compile(SPLIT_PATTERN)
+        self.older: dict[str, bytes] = {}
         self.last = {b"": b""}
 
     def _ids(self, data: bytes) -> list[int]:
@@ -144,20 +147,29 @@ class PieceIds(dict):
             end -= len(token)
         return out[::-1]
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _packed(self, data: bytes) -> bytes:
         whole = self.vocabulary.ranks.get(data)
         if whole is not None:
             ids = [whole]
         elif len(data) > KEPT_LENGTH:
-            return array("i", PrefixTable(self.vocabulary, data).ids()).tobytes()
+            ids = PrefixTable(self.vocabulary, data).ids()
         else:
+            if len(self.last) >= KEPT_PREFIXES:
+                self.last = {b"": b""}
             ids = self._ids(data)
+        return array("i", ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            data = piece.encode()
+            packed = self._packed(data)
+            if len(data) > KEPT_LENGTH:
+                return packed
         if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
             self.clear()
-        if len(self.last) >= KEPT_PREFIXES:
-            self.last = {b"": b""}
-        self[piece] = packed = array("i", ids).tobytes()
+        self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:

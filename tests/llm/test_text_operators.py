@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -275,3 +276,16 @@ def test_exchange_puts_words_that_behave_alike_together():
     pairs[np.ix_([2, 3], [0, 1])] = 50
     own = class_lm.exchange_clusters(pairs, classes=2)
     assert own[0] == own[1] != own[2] == own[3]
+
+
+def test_pieces_in_use_stay_encoded_while_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 10)
+    ranks = b"\n".join(base64.b64encode(bytes([n])) + b" %d" % n for n in range(256))
+    pieces = byte_bpe.PieceIds(byte_bpe.Vocabulary(ranks))
+    worked_out = []
+    monkeypatch.setattr(pieces, "_packed", lambda data: worked_out.append(data) or byte_bpe.PieceIds._packed(pieces, data))
+    for n in range(65, 91):
+        for other in range(65, 91):
+            assert pieces.encode(f"the{chr(n)}").endswith(bytes([n, 0, 0, 0])) and pieces.encode(" and") and pieces.encode(f"{chr(n)}{chr(other)}")
+    assert worked_out.count(b" and") == 1
+    assert len(pieces) + len(pieces.older) <= 20
