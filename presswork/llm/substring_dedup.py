@@ -213,6 +213,8 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
                 out.append({"text": text, "n_words": own.stop - own.start, "n_removed": removed})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    joined = keyed.join(found, ["_id", "_version"], "left").withColumn("_cut", cut(F.col("text"), F.col("_repeats")))
+    # Not called deterministic, or Spark would cut each text twice when a filter on the new columns follows, in two workers per task.
+    once = cut.asNondeterministic()
+    joined = keyed.join(found, ["_id", "_version"], "left").withColumn("_cut", once(F.col("text"), F.col("_repeats")))
     kept = [F.col("_cut" if c == "text" else "row")[c].alias(c) for c in documents.columns if c not in ("n_words", "n_removed")]
     return joined.select(*kept, "_cut.n_words", "_cut.n_removed")

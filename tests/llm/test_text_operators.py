@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -148,6 +149,11 @@ def test_repeated_windows_are_cut_from_all_but_the_first(spark):
     assert [r.n_removed for r in again.collect()] == [0, 0]
 
 
+def test_texts_are_cut_once_when_a_filter_follows(spark, capsys):
+    substring_dedup.remove_repeats(docs(spark, ["a b", "c"])).where("n_removed < n_words").explain()
+    assert len(re.findall(r"- \*?(?:\(\d+\) )?ArrowEvalPython", capsys.readouterr().out)) == 1
+
+
 def test_repeats_of_one_window_are_dealt_by_document():
     count = 400
     batch = pa.RecordBatch.from_arrays([pa.array(range(count)), pa.array([7919 * i * i for i in range(count)]), pa.array(["x " * 60] * count)], names=["id", "version", "text"])
