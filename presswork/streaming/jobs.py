@@ -284,14 +284,15 @@ def log_batch(store: CmsStore, batch: DataFrame, batch_id: int, rules: RuleBook)
     """Log one micro-batch of fetched pages: the pages with their flag, then their parsed listings.
 
     Only this batch's listing fetches are parsed; a later batch reads the
-    parsed rows instead of parsing the page again.
+    parsed rows instead of parsing the page again. They are parsed in the
+    store's session: Spark gives each run of a stream a session of its own,
+    whose Python workers would stay beside those of the later steps.
     """
-    spark = batch.sparkSession
     pages_dir = f"{store.root}/_pages/batch={batch_id}"
     batch.select(*[F.col(f.name) for f in SCHEMAS["crawl_pages"].fields], pg.usable().alias("usable")).write.mode(
         "overwrite"
     ).parquet(pages_dir)
-    landed = spark.read.schema(PAGE_LOG_SCHEMA).parquet(pages_dir).where(F.col("usable"))
+    landed = store.spark.read.schema(PAGE_LOG_SCHEMA).parquet(pages_dir).where(F.col("usable"))
     parsed = ls.listing_pass(ls.listing_pages(landed, rules), rules)
     parsed.write.mode("overwrite").parquet(f"{store.root}/_listings/batch={batch_id}")
 

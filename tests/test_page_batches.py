@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import subprocess
 import sys
 
@@ -12,6 +13,10 @@ from presswork.functions.rules import FieldRule, RuleBook, SiteRule
 from presswork.operators import articles as ar
 from presswork.operators import listing as ls
 from presswork.operators import rule_learning as rl
+from presswork.session import run_folder
+from presswork.sources.store import CmsStore
+from presswork.sources.tables import SCHEMAS
+from presswork.streaming import jobs as sj
 
 
 def field(name, path, mode="text"):
@@ -58,3 +63,19 @@ def test_votes_leave_a_step_a_few_pages_at_a_time():
 
 def test_workers_that_resolve_links_load_no_pandas():
     subprocess.run([sys.executable, "-c", "import sys, presswork.functions.urls; assert 'pandas' not in sys.modules"], check=True)
+
+
+def test_links_are_resolved_once_when_a_filter_follows(spark, capsys):
+    parsed = spark.createDataFrame([("http://list.test/", "2.htm"), ("http://list.test/2.htm", None)], "url string, next_raw string")
+    found = ls.next_links(parsed).where("next_url is not null")
+    found.explain()
+    assert len(re.findall(r"- \*?(?:\(\d+\) )?ArrowEvalPython", capsys.readouterr().out)) == 1
+    assert [tuple(r) for r in found.collect()] == [("http://list.test/", "http://list.test/2.htm")]
+
+
+def test_a_stream_parses_its_pages_in_the_session_of_its_store(spark, monkeypatch):
+    sessions, listing_pass = [], ls.listing_pass
+    monkeypatch.setattr(ls, "listing_pass", lambda pages, rules: sessions.append(pages.sparkSession) or listing_pass(pages, rules))
+    store = CmsStore(spark, run_folder(spark, "page-log"))
+    sj.log_batch(store, spark.newSession().createDataFrame([], SCHEMAS["crawl_pages"]), 0, RULES)
+    assert sessions == [spark]
